@@ -25,7 +25,7 @@ def read_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
     d = tables_dir.rstrip("/")
     return (
         spark.read.parquet(f"{d}/landed_files.parquet"),
-        spark.read.parquet(f"{d}/export_records.parquet"),
+        tb.read_spread(spark, f"{d}/export_records.parquet"),
         spark.read.parquet(f"{d}/pipeline_marks.parquet"),
     )
 

@@ -90,7 +90,8 @@ def load_raw(
         ok = todo.join(bad.select("athlete_id"), "athlete_id", "left_anti")
     rejected = bad.select("athlete_id").distinct()
     rows = export_rows(ok, area.records).withColumn("_loaded_at", loaded_at)
-    tb.append(rows.select(*[f.name for f in RAW_SCHEMA.fields]), wh.raw, ["dt"])
+    rows = tb.clustered(rows.select(*[f.name for f in RAW_SCHEMA.fields]), "dt", "landing_id", "record_no")
+    tb.append(rows, wh.raw, ["dt"])
     return rejected
 
 

@@ -69,6 +69,20 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
+def read_spread(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table, spreading it over the cluster's cores when the scan is narrower.
+
+    A large table already scans in many splits and is read as is; a table of
+    few row groups would otherwise run every step before the first shuffle
+    on a few cores, so it is spread round-robin first.
+    """
+    df = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -115,14 +129,21 @@ def read_bronze(spark: SparkSession, wh: Warehouse, with_partition: bool = False
     return df if with_partition else df.select(*BRONZE_COLUMNS)
 
 
+def clustered(df: DataFrame, partition: str, *within: str) -> DataFrame:
+    """Lay rows out for a write partitioned by ``partition``.
+
+    Range partitioning on (partition, athlete) gives each task a contiguous
+    slice, so a task writes into few folders and the files stay few and
+    large; the athlete key splits one heavy folder (every weekly export
+    landing on the same Sunday) across many tasks.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartitionByRange(n, partition, "athlete_id").sortWithinPartitions(partition, "athlete_id", *within)
+
+
 def bronze_for_storage(df: DataFrame) -> DataFrame:
     """Bronze rows with their month partition, clustered by athlete inside each month."""
-    return (
-        df.select(*BRONZE_COLUMNS)
-        .withColumn(BRONZE_PARTITION, month_start("start_time"))
-        .repartition(BRONZE_PARTITION, "athlete_id")
-        .sortWithinPartitions("athlete_id", "start_time")
-    )
+    return clustered(df.select(*BRONZE_COLUMNS).withColumn(BRONZE_PARTITION, month_start("start_time")), BRONZE_PARTITION, "start_time")
 
 
 def read_control(spark: SparkSession, wh: Warehouse) -> DataFrame:
