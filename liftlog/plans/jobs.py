@@ -263,7 +263,9 @@ def check_not_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bronze = full_bronze(landing_area(spark, tables_dir))
+    """The ten checks over a full-refresh bronze, computed once and staged for the four tables."""
+    wh = _warehouse(spark, "quality")
+    bronze = tb.stage(full_bronze(landing_area(spark, tables_dir)), wh.staging(wh.new_run_id(), "bronze"))
     sessions = marts.session_volume(bronze)
     return quality.quality_report(bronze, sessions, marts.personal_records(bronze), marts.weekly_totals(sessions))
 
