@@ -136,14 +136,15 @@ def stage_bronze(
     source = bronze_rows(
         dedupe_snapshots(ctl.rows_past_mark(typed.join(incremental, "athlete_id", "left_semi"), control))
     )
-    # Typing and dedupe run once: the candidate rows are staged, and both the
-    # list of touched months and the merge read the staged copy.
-    cand = tb.stage(
-        rebuilt.withColumn("_part", F.lit("rebuilt")).unionByName(source.withColumn("_part", F.lit("source"))),
-        wh.staging(run_id, "candidate"),
-    )
-    rebuilt = cand.where(F.col("_part") == "rebuilt").drop("_part")
-    source = cand.where(F.col("_part") == "source").drop("_part")
+    if not full_refresh:
+        # Typing and dedupe run once: the candidate rows are staged, and both
+        # the list of touched months and the merge read the staged copy.
+        cand = tb.stage(
+            rebuilt.withColumn("_part", F.lit("rebuilt")).unionByName(source.withColumn("_part", F.lit("source"))),
+            wh.staging(run_id, "candidate"),
+        )
+        rebuilt = cand.where(F.col("_part") == "rebuilt").drop("_part")
+        source = cand.where(F.col("_part") == "source").drop("_part")
     changed = athletes.select("athlete_id")
     if full_refresh:
         target = tb.read_bronze(spark, wh, with_partition=True)
