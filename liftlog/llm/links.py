@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlog.llm.components import connected_components
+from liftlog.llm.runs import run_starts, whole_runs
 from liftlog.llm.work import saved
 
 BLOCK_ROWS = 1024
@@ -141,25 +142,16 @@ def _across_components(blocks: DataFrame, sketches: DataFrame, floor: float) ->
         pairs = np.concatenate(found)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
+    keys = ["key", "m", "q"]
+
     def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = pa.concat_tables([rest, rows]) if rest is not None else rows
-            if not rows.num_rows:
-                continue
-            ids = np.stack([rows[c].to_numpy() for c in ("key", "m", "q")])
-            cuts = np.flatnonzero((ids[:, 1:] != ids[:, :-1]).any(axis=0)) + 1
-            first = 0
-            for cut in cuts:
-                yield compare(rows.slice(first, cut - first))
-                first = int(cut)
-            rest = rows.slice(first)
-        if rest is not None and rest.num_rows:
-            yield compare(rest)
+        for rows in whole_runs(batches, keys):
+            starts = [*run_starts(rows, keys).tolist(), rows.num_rows]
+            for first, last in zip(starts[:-1], starts[1:]):
+                yield compare(rows.slice(first, last - first))
 
     rows = blocks.join(sketches.select("node", "registers"), "node")
-    rows = rows.repartition("key", "m", "q").sortWithinPartitions("key", "m", "q")
+    rows = rows.repartition(*keys).sortWithinPartitions(*keys)
     return rows.mapInArrow(compare_runs, "a bigint, b bigint").distinct()
 
 
