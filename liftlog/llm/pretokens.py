@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import regex
 
-from liftlog.llm.words import mixed, row_chunks, span_hashes, text_bytes
+from liftlog.llm.words import mixed, ranges, row_chunks, span_hashes, text_bytes
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
@@ -80,40 +80,54 @@ class Pieces(NamedTuple):
     words: list[str]  # the distinct pieces, in order of appearance
 
 
+def _chunk_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    text = data.tobytes().decode("utf-8")
+    chars = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+    texts = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
+    starts = piece_starts(chars, texts)
+    ends = np.append(starts[1:], len(chars)) if len(starts) else starts
+    codes, distinct = pd.factorize(span_hashes(_symbols()[chars], starts, ends))
+    shown = np.empty(len(distinct), dtype=np.int64)
+    shown[codes[::-1]] = np.arange(len(codes))[::-1]
+    words = [text[a:b] for a, b in zip(starts[shown].tolist(), ends[shown].tolist())]
+    return np.searchsorted(starts, texts), codes, distinct, words
+
+
 def distinct_pieces(column: pa.Array, size: int) -> Iterator[Pieces]:
-    """The pieces of a text column, in chunks of about ``size`` bytes of whole texts."""
+    """The pieces of a text column, in blocks of about ``size`` bytes of whole texts."""
     data, offsets = text_bytes(column)
     for first, last in row_chunks(offsets, size):
-        own = data[offsets[first] : offsets[last]]
-        text = own.tobytes().decode("utf-8")
-        chars = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
-        leads = np.concatenate([[0], np.cumsum((own & 0xC0) != 0x80)])
-        texts = leads[offsets[first : last + 1] - offsets[first]]
-        starts = piece_starts(chars, texts)
-        ends = np.append(starts[1:], len(chars)) if len(starts) else starts
-        codes, distinct = pd.factorize(span_hashes(_symbols()[chars], starts, ends))
+        chunks, own = [], offsets[first : last + 1]
+        for a, b in row_chunks(own):
+            chunks.append(_chunk_pieces(data[own[a] : own[b]], own[a : b + 1] - own[a]))
+        codes, distinct = pd.factorize(np.concatenate([c[2] for c in chunks]))
         shown = np.empty(len(distinct), dtype=np.int64)
         shown[codes[::-1]] = np.arange(len(codes))[::-1]
-        words = [text[a:b] for a, b in zip(starts[shown].tolist(), ends[shown].tolist())]
-        yield Pieces(first, last, np.searchsorted(starts, texts), codes, words)
+        words = list(itertools.chain.from_iterable(c[3] for c in chunks))
+        parts, rows, named, before = [], [np.zeros(1, dtype=np.int64)], 0, 0
+        for texts, own_codes, own_distinct, _ in chunks:
+            parts.append(codes[named : named + len(own_distinct)][own_codes])
+            rows.append(texts[1:] + before)
+            named, before = named + len(own_distinct), before + len(own_codes)
+        yield Pieces(first, last, np.concatenate(rows), np.concatenate(parts), [words[i] for i in shown.tolist()])
 
 
 class Lists(NamedTuple):
-    """Number lists laid end to end."""
+    """Number lists by their codes: where each one starts in ``values``, and how long it is."""
 
     values: np.ndarray
-    bounds: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
 
     @classmethod
     def of(cls, lists: list) -> Lists:
-        bounds = np.zeros(len(lists) + 1, dtype=np.int64)
-        np.cumsum(np.fromiter(map(len, lists), dtype=np.int64, count=len(lists)), out=bounds[1:])
-        return cls(np.fromiter(itertools.chain.from_iterable(lists), dtype=np.int32, count=bounds[-1]), bounds)
+        counts = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
+        values = np.fromiter(itertools.chain.from_iterable(lists), dtype=np.int32, count=counts.sum())
+        return cls(values, np.cumsum(counts) - counts, counts)
 
 
 def joined(lists: Lists, codes: np.ndarray, rows: np.ndarray) -> pa.ListArray:
     """For each row, the lists its codes name, laid end to end."""
-    counts = np.diff(lists.bounds)[codes]
-    ends = np.concatenate([[0], np.cumsum(counts)])
-    at = np.repeat(lists.bounds[:-1][codes] - ends[:-1], counts) + np.arange(ends[-1])
-    return pa.ListArray.from_arrays(pa.array(ends[rows].astype(np.int32)), pa.array(lists.values[at]))
+    counts = lists.counts[codes]
+    bounds = np.concatenate([[0], np.cumsum(counts)])[rows].astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(lists.values[ranges(lists.starts[codes], counts)]))

@@ -21,8 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlog.llm.pretokens import Lists, Pieces, distinct_pieces, joined
+from liftlog.llm.words import ranges
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 16 << 20
+
+# Encoded words that a task gathers before it sends them back to their blocks.
+SENT_WORDS = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -31,6 +35,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2 ** 32, compressed with their like bytes side by side."""
+    planes = np.ascontiguousarray(numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T)
+    return len(numbers).to_bytes(4, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:4], "little")
+    planes = pa.decompress(packed[4:], 4 * n, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(4, n).T).view(np.uint32).reshape(-1).astype(np.int64)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, Pieces]]:
     """Each block with a key that is the same whenever the block is computed."""
     for batch in batches:
@@ -53,25 +69,48 @@ def _vocabularies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row a block: the documents' ids, where each one's words start, and the packed word codes."""
     for key, ids, block in _blocks(batches):
-        planes = np.ascontiguousarray(block.codes.astype(np.uint32).view(np.uint8).reshape(-1, 4).T)
-        packed = pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
         whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-        columns = [pa.array([key]), whole(ids), whole(pa.array(block.rows.astype(np.int32))), pa.array([packed], pa.binary())]
+        columns = [pa.array([key]), whole(ids), whole(pa.array(block.rows.astype(np.int32))), pa.array([_packed(block.codes)], pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["block", "ids", "rows", "codes"])
 
 
+def _sent(waiting: list[tuple]) -> pa.RecordBatch:
+    """One row for each block: the codes of its words, how many ids each has, and the ids."""
+    blocks, codes, counts, ids = (np.concatenate(x) for x in zip(*waiting))
+    order = np.argsort(blocks, kind="stable")
+    moved = ids[ranges((np.cumsum(counts) - counts)[order], counts[order])]
+    cuts = np.flatnonzero(np.diff(blocks[order])) + 1
+    ends = np.concatenate([[0], np.cumsum(counts[order])])
+    bounds = [0, *cuts.tolist(), len(order)]
+    rows = [
+        (int(blocks[order[a]]), _packed(codes[order[a:b]]), _packed(counts[order[a:b]]), _packed(moved[ends[a] : ends[b]]))
+        for a, b in zip(bounds[:-1], bounds[1:])
+    ]
+    types = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["block", "codes", "counts", "ids"])
+
+
 def _encode_words(ranks):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A word is a match of the split pattern already, so all of it is one piece here.
         encoding = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks.value, special_tokens={})
-        last = {}
+        last, waiting, n = {}, [], 0
         for batch in batches:
+            if not batch.num_rows:
+                continue
             words = batch["word"].dictionary_encode()
             distinct = words.dictionary.to_pylist()
-            ids = [last.get(w) or encoding.encode_ordinary(w) for w in distinct]
-            last = dict(zip(distinct[-1:], ids[-1:]))
-            tokens = pa.array(ids, pa.list_(pa.int32())).take(words.indices)
-            yield pa.RecordBatch.from_arrays([batch["block"], batch["code"], tokens], ["block", "code", "tokens"])
+            lists = [last.get(w) or encoding.encode_ordinary(w) for w in distinct]
+            last = dict(zip(distinct[-1:], lists[-1:]))
+            tokens, which = Lists.of(lists), words.indices.to_numpy()
+            ids = tokens.values[ranges(tokens.starts[which], tokens.counts[which])]
+            waiting.append((batch["block"].to_numpy(), batch["code"].to_numpy(), tokens.counts[which], ids))
+            n += batch.num_rows
+            if n >= SENT_WORDS:
+                yield _sent(waiting)
+                waiting, n = [], 0
+        if waiting:
+            yield _sent(waiting)
 
     return encode
 
@@ -87,21 +126,22 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], id_column: str =
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
     words = texts.mapInArrow(_vocabularies, "block bigint, code int, word string")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(_encode_words(shared), "block bigint, code int, tokens array<int>")
+    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(
+        _encode_words(shared), "block bigint, codes binary, counts binary, ids binary"
+    )
     sequences = texts.mapInArrow(_sequences, f"block bigint, ids array<{ids}>, rows array<int>, codes binary")
 
-    def assemble(blocks: pa.Table, codes: pa.Table) -> pa.Table:
-        order = np.argsort(codes["code"].to_numpy(), kind="stable")
-        lists = codes["tokens"].combine_chunks().take(pa.array(order))
-        tokens = Lists(lists.flatten().to_numpy(), lists.offsets.to_numpy().astype(np.int64))
+    def assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
+        unpack = lambda name: np.concatenate([np.zeros(0, np.int64), *(_unpacked(x.as_py()) for x in words[name])])
+        codes, counts, values = unpack("codes"), unpack("counts"), unpack("ids")
+        places = np.zeros((2, codes.max(initial=-1) + 1), dtype=np.int64)
+        places[:, codes] = np.cumsum(counts) - counts, counts
+        tokens = Lists(values.astype(np.int32), *places)
         parts = []
-        for block in blocks.to_batches(max_chunksize=1):
-            planes = pa.decompress(block["codes"][0].as_py(), 4 * block["rows"].flatten()[-1].as_py(), codec="zstd", asbytes=True) if len(order) else b""
-            own = np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(4, -1).T).view(np.uint32).reshape(-1)
-            # Equal blocks of repeated rows share a key and name each word once apiece.
-            own = own.astype(np.int64) * blocks.num_rows
-            parts.append(pa.table([block["ids"].flatten(), joined(tokens, own, block["rows"].flatten().to_numpy())], ["id", "tokens"]))
-        return pa.concat_tables(parts) if parts else pa.table({"id": pa.array([], blocks.schema.field("ids").type.value_type), "tokens": pa.array([], pa.list_(pa.int32()))})
+        for ids, rows, own in zip(blocks["ids"], blocks["rows"], blocks["codes"]):
+            parts.append(pa.table([ids.values, joined(tokens, _unpacked(own.as_py()), rows.values.to_numpy())], ["id", "tokens"]))
+        none = pa.table([pa.array([], blocks.schema.field("ids").type.value_type), pa.array([], pa.list_(pa.int32()))], ["id", "tokens"])
+        return pa.concat_tables([none, *parts])
 
     whole = sequences.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, f"id {ids}, tokens array<int>")
     return whole.withColumnRenamed("id", id_column)
