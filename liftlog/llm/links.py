@@ -31,8 +31,22 @@ class Banding(NamedTuple):
 
     bands: int
     width: int  # registers in a band
+    hashes: int  # independent hashes that the registers of a set stand for
     link_numerator: int  # a link has 100 * |intersection| >= link_numerator * |union|
-    slack: float  # how far an estimate may fall short before a pair is dropped unverified
+    chance: float = 0.0  # how often registers of unrelated sets agree
+
+    def may_link(self, agreement: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes, whose registers agree in this share, can be a link.
+
+        The larger set bounds the similarity. The estimate, corrected for chance
+        agreement, may fall six standard errors short; small sets have few
+        distinct hashes and so a large error.
+        """
+        least = self.link_numerator / 100
+        smaller, larger = np.minimum(left, right), np.maximum(left, right)
+        estimate = (agreement - self.chance) / (1 - self.chance)
+        error = np.sqrt(least * (1 - least) / np.minimum(self.hashes, smaller))
+        return (100 * smaller >= self.link_numerator * larger) & (estimate >= least - 6 * error)
 
 
 def _register_matrix(column: pa.Array) -> np.ndarray:
@@ -42,16 +56,6 @@ def _register_matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]].view(np.uint16).reshape(len(column), -1)
 
 
-def agreement_floor(banding: Banding, chance: float) -> float:
-    """The least share of agreeing registers a pair needs to be verified.
-
-    Unrelated registers agree with probability ``chance``, so a similarity J
-    shows as J + (1 - J) * chance.
-    """
-    least = banding.link_numerator / 100 - banding.slack
-    return least + (1 - least) * chance
-
-
 def _buckets(sketches: DataFrame, banding: Banding) -> DataFrame:
     """(key, node, lead) for every bucket with at least two sets; lead is its smallest node."""
     size = 2 * banding.width
@@ -63,19 +67,20 @@ def _buckets(sketches: DataFrame, banding: Banding) -> DataFrame:
 
 
 def _with_sketches(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    left = sketches.select(F.col("node").alias("a"), F.col("registers").alias("left"))
-    right = sketches.select(F.col("node").alias("b"), F.col("registers").alias("right"))
+    left = sketches.select(F.col("node").alias("a"), F.col("registers").alias("left"), F.col("size").alias("left_size"))
+    right = sketches.select(F.col("node").alias("b"), F.col("registers").alias("right"), F.col("size").alias("right_size"))
     return pairs.join(left, "a").join(right, "b")
 
 
-def _promising(pairs: DataFrame, sketches: DataFrame, floor: float) -> DataFrame:
+def _promising(pairs: DataFrame, sketches: DataFrame, banding: Banding) -> DataFrame:
     """The pairs (a, b) whose estimated similarity comes near a link."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 same = _register_matrix(batch["left"]) == _register_matrix(batch["right"])
-                yield batch.select(["a", "b"]).filter(pa.array(same.mean(axis=1) >= floor))
+                near = banding.may_link(same.mean(axis=1), batch["left_size"].to_numpy(), batch["right_size"].to_numpy())
+                yield batch.select(["a", "b"]).filter(pa.array(near))
 
     return _with_sketches(pairs, sketches).mapInArrow(keep, "a bigint, b bigint")
 
@@ -126,17 +131,21 @@ def _split_leftovers(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     return others.unionByName(asking)
 
 
-def _across_components(blocks: DataFrame, sketches: DataFrame, floor: float) -> DataFrame:
-    """Promising pairs of different components within each block."""
+def _across_components(blocks: DataFrame, sketches: DataFrame, banding: Banding, best_only: bool) -> DataFrame:
+    """Promising pairs of different components within each block, or each asking node's best one."""
 
     def compare(run: pa.Table) -> pa.RecordBatch:
         registers = _register_matrix(run["registers"].combine_chunks())
-        node, root, asks = (run[c].to_numpy() for c in ("node", "root", "asks"))
+        node, root, asks, size = (run[c].to_numpy() for c in ("node", "root", "asks", "size"))
         members = np.flatnonzero(~asks)
         found = [np.zeros((0, 2), dtype=np.int64)]
         for i in np.flatnonzero(asks):
             others = members[root[members] != root[i]]
-            near = others[(registers[others] == registers[i]).mean(axis=1) >= floor]
+            agreement = (registers[others] == registers[i]).mean(axis=1)
+            may = banding.may_link(agreement, size[others], size[i])
+            near = others[may]
+            if best_only and len(near):
+                near = near[agreement[may].argmax(keepdims=True)]
             pairs = np.stack([np.full(len(near), node[i]), node[near]], axis=1)
             found.append(np.sort(pairs, axis=1))
         pairs = np.concatenate(found)
@@ -150,32 +159,38 @@ def _across_components(blocks: DataFrame, sketches: DataFrame, floor: float) ->
             for first, last in zip(starts[:-1], starts[1:]):
                 yield compare(rows.slice(first, last - first))
 
-    rows = blocks.join(sketches.select("node", "registers"), "node")
+    rows = blocks.join(sketches.select("node", "registers", "size"), "node")
     rows = rows.repartition(*keys).sortWithinPartitions(*keys)
     return rows.mapInArrow(compare_runs, "a bigint, b bigint").distinct()
 
 
-def linked_components(sketches: DataFrame, sets_of, banding: Banding, chance: float = 0.0) -> DataFrame:
+def linked_components(sketches: DataFrame, sets_of, banding: Banding) -> DataFrame:
     """Components of the similarity graph as (node, root); unlinked nodes are absent.
 
     ``sets_of(nodes)`` returns the full sets (node, items) of a table of nodes.
-    First each bucket's sets are compared with its smallest one, which joins
-    most of a large group. Then the sets left outside a bucket's largest
-    component are compared with all sets of other components in the bucket.
+    First each bucket's sets are compared with its smallest one. Then each set
+    outside a bucket's largest component is compared with the likeliest set of
+    another component, as long as that joins components. What is left apart is
+    compared with all sets of other components in the bucket, so no link is lost.
     """
-    floor = agreement_floor(banding, chance)
     buckets = saved(_buckets(sketches, banding), "buckets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = saved(pairs, "pairs")
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         return saved(_confirmed(pairs, saved(sets_of(nodes), "sets"), banding.link_numerator), "links")
 
-    stars = buckets.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
-    links = confirmed(_promising(stars, sketches, floor))
+    checked = buckets.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
+    links = confirmed(saved(_promising(checked, sketches, banding), "pairs"))
     roots = connected_components(links)
-    rest = _across_components(_split_leftovers(buckets, roots), sketches, floor).join(stars, ["a", "b"], "left_anti")
-    more = confirmed(rest)
-    if more.isEmpty():
-        return roots
-    return connected_components(links.unionByName(more))
+    best_only = True
+    while True:
+        pairs = _across_components(_split_leftovers(buckets, roots), sketches, banding, best_only)
+        pairs = saved(pairs.join(checked, ["a", "b"], "left_anti"), "pairs")
+        more = None if pairs.isEmpty() else confirmed(pairs)
+        joins = more is not None and not more.isEmpty()
+        if joins:
+            links = links.unionByName(more)
+            roots = connected_components(links)
+        if not best_only:
+            return roots
+        checked, best_only = checked.unionByName(pairs), joins

@@ -25,11 +25,9 @@ BUCKET_BITS = 8
 MANTISSA_BITS = 10
 
 # A pair at a similarity of 0.85 misses all bands with probability 1e-6.
-BANDING = Banding(bands=36, width=7, link_numerator=85, slack=0.15)
-
 # Two unrelated registers agree if their leading zeros do (about one time in
 # three for sets of like size) and then all their mantissa bits.
-CHANCE_AGREEMENT = 2.0**-MANTISSA_BITS / 3
+BANDING = Banding(bands=36, width=7, hashes=1 << BUCKET_BITS, link_numerator=85, chance=2.0**-MANTISSA_BITS / 3)
 
 _BUCKETS = 1 << BUCKET_BITS
 _LENDERS = np.argsort(mixed(np.arange(_BUCKETS * _BUCKETS, dtype=np.uint64)).reshape(_BUCKETS, _BUCKETS), axis=1)
@@ -110,7 +108,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sketched = saved(texts.mapInArrow(_sketch, f"id {ids}, n_shingles bigint, node bigint, registers binary"), "sketches")
     filled = sketched.where("n_shingles > 0")
-    sketches = saved(filled.groupBy("node").agg(F.min("id").alias("id"), F.first("registers").alias("registers")), "distinct")
+    sketches = saved(filled.groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("registers").alias("registers")), "distinct")
 
     def sets_of(nodes: DataFrame) -> DataFrame:
         wanted = sketches.join(nodes, "node", "left_semi").select("id")
@@ -119,7 +117,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         sets = own.select("text").mapInArrow(_full_sets, "node bigint, items binary")
         return sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
-    roots = linked_components(sketches, sets_of, banding, CHANCE_AGREEMENT)
+    roots = linked_components(sketches, sets_of, banding)
     groups = sketches.select("node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = groups.groupBy("root").agg(F.min("id").alias("component_id"))
     groups = groups.join(least, "root").select("node", "component_id")

@@ -19,7 +19,7 @@ MIN_WORDS = 20
 # 16 bands of three minima, each stored in two 16-bit registers. A pair at a
 # similarity of 0.8 misses all bands with probability 1e-5.
 HASHES = 48
-BANDING = Banding(bands=16, width=6, link_numerator=80, slack=0.3)
+BANDING = Banding(bands=16, width=6, hashes=HASHES, link_numerator=80)
 
 _SEEDS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -82,10 +82,10 @@ def repeated_paragraphs(
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "paragraph", "start_char", "end_char", "n_words", "node", "registers"]
+        names = ["id", "paragraph", "start_char", "end_char", "n_words", "size", "node", "registers"]
         for batch in batches:
             for row, number, start, end, n_words, hashes, rows in _long_paragraphs(batch, min_words):
-                numbers = [pa.array(x.astype(np.int32)) for x in (number, start, end, n_words)]
+                numbers = [pa.array(x.astype(np.int32)) for x in (number, start, end, n_words, np.diff(rows))]
                 registers = binary_column(minhash(hashes, rows).reshape(-1), np.arange(len(rows)) * HASHES)
                 columns = [batch["id"].take(pa.array(row)), *numbers, pa.array(_keys(hashes, rows)), registers]
                 yield pa.RecordBatch.from_arrays(columns, names)
@@ -95,9 +95,9 @@ def repeated_paragraphs(
             for *_, hashes, rows in _long_paragraphs(batch, min_words):
                 yield pa.RecordBatch.from_arrays([pa.array(_keys(hashes, rows)), binary_column(hashes, rows)], ["node", "items"])
 
-    schema = f"id {ids}, paragraph int, start_char int, end_char int, n_words int, node bigint, registers binary"
+    schema = f"id {ids}, paragraph int, start_char int, end_char int, n_words int, size int, node bigint, registers binary"
     found = saved(texts.mapInArrow(sketch, schema), "paragraphs")
-    sketches = saved(found.groupBy("node").agg(F.min("id").alias("id"), F.first("registers").alias("registers")), "distinct")
+    sketches = saved(found.groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("registers").alias("registers")), "distinct")
 
     def sets_of(nodes: DataFrame) -> DataFrame:
         wanted = sketches.join(nodes, "node", "left_semi").select("id")
@@ -105,7 +105,7 @@ def repeated_paragraphs(
         return sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
     roots = linked_components(sketches, sets_of, banding)
-    members = found.drop("registers").join(roots, "node", "left").withColumn("cluster_id", F.coalesce("root", "node"))
+    members = found.drop("registers", "size").join(roots, "node", "left").withColumn("cluster_id", F.coalesce("root", "node"))
     clusters = members.groupBy("cluster_id").agg(
         F.min(F.struct("id", "paragraph")).alias("first"), F.max("id").alias("last")
     ).where("first.id < last")
