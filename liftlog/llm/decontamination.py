@@ -152,8 +152,11 @@ def benchmark_overlap(
     hits = spans.groupBy("id", "text_key").agg(covered.alias("n_hit"))
     named = spans.select("id", "text_key", "words").distinct().join(windows, "words")
     named = named.groupBy("id", "text_key").agg(F.array_sort(F.collect_set("item")).alias("items"))
-    hits = hits.join(named, ["id", "text_key"]).select(F.col("id").alias("own"), F.col("text_key").alias("own_key"), "n_hit", "items")
-    judged = found.join(hits, F.col("id").eqNullSafe(F.col("own")) & (F.col("text_key") == F.col("own_key")), "left")
+    judged = found
+    for part, column in ((hits, "n_hit"), (named, "items")):
+        part = part.select(F.col("id").alias("own"), F.col("text_key").alias("own_key"), column)
+        same = F.col("id").eqNullSafe(F.col("own")) & (F.col("text_key") == F.col("own_key"))
+        judged = judged.join(part, same, "left").drop("own", "own_key")
     return judged.select(
         F.col("id").alias(id_column),
         "n_words",

@@ -232,7 +232,7 @@ def nearest_neighbours(
     asking = rows.where("asks").select(F.col("id").alias("query_id"), "vector").join(nodes.select("vector", "node"), "vector")
     asking = saved(asking, "queries")
     queries = points.join(asking.select("node").distinct(), "node").select("node", F.col("asking").alias("code"))
-    found = _walk(graph, queries, beam).select(F.col("query").alias("node"), F.explode("ids").alias("near"))
+    found = _walk(graph, queries, beam).select(F.col("query").alias("node"), F.explode(F.array_distinct("ids")).alias("near"))
 
     product = F.aggregate(F.zip_with("asked", "vector", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
     exact = found.join(asking.select("node", F.col("vector").alias("asked")).dropDuplicates(["node"]), "node")
