@@ -6,7 +6,6 @@ from liftlog.functions.columns import (
     month_start,
     normalize_title,
     parse_wall_clock,
-    parse_wall_clock_strict,
     set_volume,
     surrogate_key,
     week_start,
@@ -19,7 +18,6 @@ __all__ = [
     "month_start",
     "normalize_title",
     "parse_wall_clock",
-    "parse_wall_clock_strict",
     "set_volume",
     "surrogate_key",
     "week_start",

@@ -53,14 +53,6 @@ def parse_wall_clock(c: str | Column, fmt: str = EXPORT_TIME_FORMAT) -> Column:
     return F.from_csv(_col(c), "t timestamp_ntz", opts)["t"]
 
 
-def parse_wall_clock_strict(c: str | Column, what: str = "end_time", fmt: str = EXPORT_TIME_FORMAT) -> Column:
-    """Like :func:`parse_wall_clock`, but a NULL or unparseable value raises."""
-    parsed = parse_wall_clock(c, fmt)
-    return F.when(parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(F.concat(F.lit(f"unparseable {what}: "), F.coalesce(_col(c).cast("string"), F.lit("NULL"))))
-    )
-
-
 def blank_to_null(c: str | Column) -> Column:
     """The empty string becomes NULL; nothing is trimmed."""
     return F.nullif(_col(c), F.lit(""))
@@ -97,8 +89,8 @@ def month_start(c: str | Column) -> Column:
 
 
 def set_volume(weight: str | Column = "weight_lbs", reps: str | Column = "reps") -> Column:
-    """Weight times reps; NULL when either is NULL (a bodyweight set adds reps, no volume)."""
-    return _col(weight) * _col(reps)
+    """Weight times reps; NULL when either is NULL (a bodyweight set adds reps, no volume) or out of range."""
+    return F.try_multiply(_col(weight), _col(reps))
 
 
 def _normalize_text(s: str | None) -> str | None:

@@ -205,13 +205,6 @@ def exercise_name_normalization(raw: DataFrame) -> DataFrame:
     return counts.select("exercise_title", normalize_title("exercise_title").alias("normalized_title"), "n_records")
 
 
-def _landing_order(typed: DataFrame) -> DataFrame:
-    """Each athlete's landings numbered by ``dt`` then ``landed_at``."""
-    landings = typed.select("athlete_id", "landing_id", "dt", "landed_at").distinct()
-    order = Window.partitionBy("athlete_id").orderBy("dt", "landed_at", "landing_id")
-    return landings.withColumn("seq", F.row_number().over(order))
-
-
 def late_rows_ignored(typed: DataFrame, landings: DataFrame) -> DataFrame:
     """Per export after an athlete's first: sets first seen at or before the mark so far.
 

@@ -25,7 +25,7 @@ def read_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
     d = tables_dir.rstrip("/")
     return (
         spark.read.parquet(f"{d}/landed_files.parquet"),
-        tb.read_spread(spark, f"{d}/export_records.parquet"),
+        spark.read.parquet(f"{d}/export_records.parquet"),
         spark.read.parquet(f"{d}/pipeline_marks.parquet"),
     )
 
@@ -90,12 +90,16 @@ def landing_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ld.landing_inventory(landing_area(spark, tables_dir).landed_files)
 
 
+def export_cadence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days and missed weeks between consecutive exports."""
+    return ld.export_cadence(landing_area(spark, tables_dir).valid)
+
+
 def land_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every valid export under athlete and date folders, then read the area back."""
     area = landing_area(spark, tables_dir)
-    exports = ld.export_rows(area.valid, area.records)
     root = new_run_root(spark, "snapshots")
-    ld.land_snapshot(exports, root)
+    ld.land_snapshot(ld.export_rows(area.valid, area.records), root, area.valid)
     return ld.read_snapshot(spark, root)
 
 

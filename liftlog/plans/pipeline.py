@@ -171,7 +171,6 @@ def stage_bronze(
     checks = quality.run_checks(
         {"bronze": new_rows, **_gold_from(new_rows)}, quality.BRONZE_CHECKS + quality.GOLD_CHECKS
     )
-    report = tb.stage(checks, wh.staging(run_id, "bronze_checks"))
     conflict_rows = conflicts.select(
         "athlete_id",
         F.lit("bronze").alias("table_name"),
@@ -179,7 +178,8 @@ def stage_bronze(
         F.lit("merge_single_match").alias("check_name"),
         F.lit(1).cast("bigint").alias("failures"),
     )
-    report = report.unionByName(conflict_rows)
+    # Stored now: after publishing, the files that the conflicts are read from are gone.
+    report = tb.stage(checks.unionByName(conflict_rows), wh.staging(run_id, "bronze_checks"))
     return staged, report
 
 
@@ -273,7 +273,8 @@ def refresh(
     Steps, each safe to repeat: seed control rows; gate each athlete on its
     newest export in scope; load raw once; stage bronze and gold for the
     athletes with something new and check them; publish what passed; rebuild
-    gold; append the new marks last. ``on_step`` is called with each step's
+    gold; append the new marks last. When no athlete has anything new, the run
+    ends after the gate and writes no layer. ``on_step`` is called with each step's
     name after it finishes.
 
     Returns one row per athlete with an export in scope: ``outcome``
@@ -295,6 +296,8 @@ def refresh(
     step("gate")
 
     go = gate.where(~F.col("failed") & F.col("has_new")).select("athlete_id")
+    if go.isEmpty():
+        return _outcomes(spark, wh, gate, go)
     files = scope.join(go, "athlete_id", "left_semi")
     rejected = tb.stage(load_raw(spark, wh, area, files, run_ts), wh.staging(run_id, "rejected"))
     step("load")
@@ -315,7 +318,12 @@ def refresh(
     tb.append(ctl.advance_rows(gate.join(passed, "athlete_id", "left_semi"), run_ts), wh.control)
     step("advance")
 
-    bad = rejected.unionByName(failed).distinct().withColumn("_bad", F.lit(True))
+    return _outcomes(spark, wh, gate, rejected.unionByName(failed))
+
+
+def _outcomes(spark: SparkSession, wh: Warehouse, gate: DataFrame, failed: DataFrame) -> DataFrame:
+    """Each gated athlete's outcome and current mark, given the athletes that failed after the gate."""
+    bad = failed.distinct().withColumn("_bad", F.lit(True))
     current = ctl.current_marks(tb.read_control(spark, wh)).where(F.col("pipeline_name") == ctl.PIPELINE_NAME)
     outcome = (
         F.when(F.col("failed"), F.lit("failed"))

@@ -334,8 +334,6 @@ SELECT * FROM target t WHERE athlete_id IN (SELECT athlete_id FROM conflict)
 UNION ALL
 SELECT * FROM source WHERE athlete_id NOT IN (SELECT athlete_id FROM conflict)"""
 
-EXERCISE_POPULARITY_NOTE = "normalisation needs Unicode NFKC, checked in the unit tests instead"
-
 REFERENCE_SQL = {
     "list_landed_files": LIST_LANDED_FILES_SQL,
     "reject_ragged_files": REJECT_RAGGED_FILES_SQL,

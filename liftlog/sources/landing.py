@@ -105,36 +105,35 @@ def export_rows(valid: DataFrame, records: DataFrame, rejected: DataFrame | None
     return records.select("landing_id", "record_no", *EXPORT_FIELDS).join(files, "landing_id")
 
 
-def land_snapshot(exports: DataFrame, root: str) -> None:
+def land_snapshot(exports: DataFrame, root: str, landings: DataFrame | None = None) -> None:
     """Store exports as CSV under ``athlete_id=…/dt=…/`` folders of ``root``.
 
-    ``exports`` holds one row per record with ``athlete_id``, ``dt``,
-    ``record_no``, the fourteen texts and ``landed_at``. Exports are stored in
-    ``landed_at`` order: when one (athlete, date) landed more than once, the
-    later landing replaces the earlier one. Dynamic partition overwrite
-    replaces only the dates being written and touches no other.
+    ``exports`` holds one row per record with ``athlete_id``, ``landing_id``,
+    ``landed_at``, ``record_no`` and the fourteen texts. ``landings`` lists the
+    landed files (``athlete_id, landing_id, landed_at``), so that one without
+    records counts too; without it, landings are taken from the records. Both
+    may name the run date ``dt``, which is today by default.
 
-    Re-landings of one date are written in waves (first landing of every
-    date, then the second, ...), so the number of jobs is the largest number
-    of landings of one date, not the number of files.
+    When one (athlete, date) landed more than once, the latest landing is
+    stored. Dynamic partition overwrite replaces only the dates being written.
+    An export without records replaces its date by a line without a record
+    number, which :func:`read_snapshot` leaves out.
     """
-    order = Window.partitionBy("athlete_id", "dt").orderBy("landed_at", "landing_id")
-    landings = exports.select("athlete_id", "dt", "landing_id", "landed_at").distinct()
-    waves = landings.withColumn("wave", F.dense_rank().over(order)).select("landing_id", "wave")
-    n_waves = waves.agg(F.max("wave")).first()[0] or 0
-    tagged = exports.join(waves, "landing_id")
-    for wave in range(1, n_waves + 1):
-        (
-            tagged.where(F.col("wave") == wave)
-            .select("athlete_id", "dt", "record_no", *EXPORT_FIELDS)
-            .repartition("athlete_id", "dt")
-            .sortWithinPartitions("athlete_id", "dt", "record_no")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("athlete_id", "dt")
-            .options(**CSV_WRITE_OPTIONS)
-            .csv(root)
-        )
+    dated = lambda df: df if "dt" in df.columns else df.withColumn("dt", F.current_date())
+    exports = dated(exports)
+    landings = dated(exports if landings is None else landings)
+    latest = landings.groupBy("athlete_id", "dt").agg(F.max_by("landing_id", F.struct("landed_at", "landing_id")).alias("landing_id"))
+    (
+        latest.join(exports.select("landing_id", "record_no", *EXPORT_FIELDS), "landing_id", "left")
+        .select("athlete_id", "dt", "record_no", *EXPORT_FIELDS)
+        .repartition("athlete_id", "dt")
+        .sortWithinPartitions("athlete_id", "dt", "record_no")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("athlete_id", "dt")
+        .options(**CSV_WRITE_OPTIONS)
+        .csv(root)
+    )
 
 
 # CSV options that round-trip the exports: doubled quotes, embedded line
@@ -174,6 +173,7 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
         .options(**CSV_READ_OPTIONS)
         .option("mode", "FAILFAST")
         .csv(root)
+        .where("record_no IS NOT NULL")
         .select("athlete_id", "dt", "record_no", *EXPORT_FIELDS)
     )
 
@@ -230,3 +230,24 @@ def read_export_csv(spark: SparkSession, files: DataFrame) -> DataFrame:
             "file_modified_at",
         )
     )
+
+
+def export_cadence(valid: DataFrame) -> DataFrame:
+    """Days and missed weeks between an athlete's consecutive export dates.
+
+    Landings on one date count once. After an athlete's last date, missed weeks
+    run up to the week of the latest export of anyone, so a schedule that
+    stopped shows up as well.
+    """
+    dates = valid.select("athlete_id", "dt").distinct()
+    latest = F.lit(dates.agg(F.max("dt")).first()[0]).cast("date")
+    following = F.lead("dt").over(Window.partitionBy("athlete_id").orderBy("dt"))
+    week = lambda c: F.trunc(c, "week")
+    weeks = (F.datediff(week(F.coalesce(F.col("next_dt"), latest)), week("dt")) / 7).cast("bigint")
+    return dates.withColumn("next_dt", following).select(
+        "athlete_id",
+        "dt",
+        "next_dt",
+        F.datediff("next_dt", "dt").cast("bigint").alias("days_to_next"),
+        F.when(F.col("next_dt").isNotNull(), weeks - F.when(weeks > 0, 1).otherwise(0)).otherwise(weeks).alias("weeks_missed"),
+    )

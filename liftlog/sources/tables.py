@@ -69,28 +69,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
-def read_spread(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table, spreading it over the cluster's cores when the scan is narrower.
-
-    A large table already scans in many splits and is read as is; a table of
-    few row groups would otherwise run every step before the first shuffle
-    on a few cores, so it is spread round-robin first.
-    """
-    df = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     w = df.write.mode("append")
     if partition_by:
@@ -132,13 +110,11 @@ def read_bronze(spark: SparkSession, wh: Warehouse, with_partition: bool = False
 def clustered(df: DataFrame, partition: str, *within: str) -> DataFrame:
     """Lay rows out for a write partitioned by ``partition``.
 
-    Range partitioning on (partition, athlete) gives each task a contiguous
-    slice, so a task writes into few folders and the files stay few and
-    large; the athlete key splits one heavy folder (every weekly export
-    landing on the same Sunday) across many tasks.
+    Rebalancing brings the rows of a folder together and lets the planner size
+    the tasks by their data: small folders share a task, and a heavy one (every
+    weekly export landing on the same Sunday) is split.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartitionByRange(n, partition, "athlete_id").sortWithinPartitions(partition, "athlete_id", *within)
+    return df.hint("rebalance", partition).sortWithinPartitions(partition, "athlete_id", *within)
 
 
 def bronze_for_storage(df: DataFrame) -> DataFrame:
@@ -155,8 +131,3 @@ def overwrite_table(df: DataFrame, wh: Warehouse, run_id: str, name: str, path:
     staged = stage(df, wh.staging(run_id, name), partition_by)
     publish(staged, path, partition_by)
     return staged
-
-
-def literal_ts(value) -> F.Column:
-    """A timestamp literal read once on the driver, so a lazy plan cannot see a newer value."""
-    return F.lit(str(value)).cast("timestamp_ntz")

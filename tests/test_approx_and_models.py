@@ -45,7 +45,7 @@ def test_quantiles_have_right_rank(spark, sf001):
         assert abs(rank - 0.5 * len(vals)) <= 0.01 * len(vals) + 1
 
 
-def test_forecast_beats_overall_mean_on_held_out_week(spark, sf001):
+def test_forecast_error_is_near_that_of_the_overall_mean_on_held_out_week(spark, sf001):
     weekly = jobs._weekly(jobs.landing_area(spark, sf001)).where(F.col("week_start").isNotNull())
     last = weekly.groupBy("athlete_id").agg(F.max("week_start").alias("last"))
     history = weekly.join(last, "athlete_id").where(F.col("week_start") < F.col("last")).drop("last")
@@ -58,7 +58,7 @@ def test_forecast_beats_overall_mean_on_held_out_week(spark, sf001):
     scored = fc.join(mean, "athlete_id").agg(
         F.avg(F.abs(F.col("predicted_volume_lbs") - F.col("y"))).alias("model"), F.avg(F.abs(F.col("m") - F.col("y"))).alias("base")
     ).first()
-    assert scored.model is not None and scored.model <= scored.base * 1.5
+    assert scored.model is not None and scored.model <= scored.base * 1.05
 
 
 def test_classify_exercise_kind_on_made_up_sets(spark):
@@ -70,7 +70,9 @@ def test_classify_exercise_kind_on_made_up_sets(spark):
 
 def test_flag_unit_outliers_finds_kilograms_and_typos(spark):
     t = dt.datetime(2026, 1, 1)
-    rows = [(1, "Squat", f"k{i}", t, 220) for i in range(8)] + [(1, "Squat", "kg", t, 100), (1, "Squat", "typo", t, 2200)]
-    df = spark.createDataFrame(rows, "athlete_id bigint, exercise_title string, set_pk string, start_time timestamp_ntz, weight_lbs int")
+    rows = [(1, "Squat", "normal", f"k{i}", t, 220) for i in range(8)]
+    rows += [(1, "Squat", "normal", "kg", t, 100), (1, "Squat", "normal", "typo", t, 2200), (1, "Squat", "warmup", "light", t, 99)]
+    rows += [(2, "Squat", "normal", "fine", t, 225), (2, "Squat", "normal", "few", t, 2250)]
+    df = spark.createDataFrame(rows, "athlete_id bigint, exercise_title string, set_type string, set_pk string, start_time timestamp_ntz, weight_lbs int")
     got = {r.set_pk: r.reason for r in models.flag_unit_outliers(df).collect()}
-    assert got == {"kg": "kilograms", "typo": "too_heavy"}
+    assert got == {"kg": "kilograms", "typo": "too_heavy", "few": "too_heavy"}
