@@ -4,9 +4,9 @@ A *sketch table* has one row per distinct set: ``node`` (bigint) and
 ``registers`` (binary, a fixed number of unsigned 16-bit values, two of which
 agree with about the probability of the sets' Jaccard similarity). Sets whose
 registers agree in a whole band meet in a bucket. Hot buckets are only
-aggregated or compared in blocks of bounded size, and never expanded into all
-their pairs; still, every link between sets of a common bucket ends up inside
-one component.
+aggregated or compared in blocks of bounded size, which return no more links
+than it takes to connect their sets; still, every link between sets of a common
+bucket ends up inside one component.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from liftlog.llm.components import connected_components
 from liftlog.llm.runs import run_starts, whole_runs
 from liftlog.llm.work import saved
 
+# Limits of a block: its sets, and the hashes in them.
 BLOCK_ROWS = 1024
+BLOCK_HASHES = 4 << 20
 
 
 class Banding(NamedTuple):
@@ -57,11 +59,11 @@ def _register_matrix(column: pa.Array) -> np.ndarray:
 
 
 def _buckets(sketches: DataFrame, banding: Banding) -> DataFrame:
-    """(key, node, lead) for every bucket with at least two sets; lead is its smallest node."""
+    """(key, node, size, lead) for every bucket with at least two sets; lead is its smallest node."""
     size = 2 * banding.width
     band = F.explode(F.sequence(F.lit(0), F.lit(banding.bands - 1))).alias("band")
     part = F.expr(f"substring(registers, band * {size} + 1, {size})")
-    rows = sketches.select("node", "registers", band).select(F.xxhash64("band", part).alias("key"), "node")
+    rows = sketches.select("node", "size", "registers", band).select(F.xxhash64("band", part).alias("key"), "node", F.col("size").cast("int").alias("size"))
     shared = rows.groupBy("key").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last")
     return rows.join(shared.drop("last"), "key")
 
@@ -108,22 +110,27 @@ def _split_leftovers(buckets: DataFrame, roots: DataFrame) -> DataFrame:
 
     Rows are (key, m, q, node, root, asks): in block (m, q) of a bucket, nodes
     that ask are outside the bucket's largest component, and are compared with
-    the others there. Each block holds about BLOCK_ROWS of either kind.
+    the others there. The number of blocks follows from the bucket's sets and
+    their sizes, so that each block stays within BLOCK_ROWS and BLOCK_HASHES of
+    either kind, but for chance and single sets larger than that.
     """
-    nodes = buckets.select("key", "node").join(roots, "node", "left")
-    nodes = nodes.select("key", "node", F.coalesce("root", "node").alias("root"))
-    by_root = nodes.groupBy("key", "root").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"))
+    nodes = buckets.select("key", "node", "size").join(roots, "node", "left")
+    nodes = nodes.select("key", "node", "size", F.coalesce("root", "node").alias("root"))
+    by_root = nodes.groupBy("key", "root").agg(
+        F.count("*").alias("n"), F.sum("size").alias("hashes"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum")
+    )
     by_key = by_root.groupBy("key").agg(
-        F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("sum").alias("sum")
+        F.sum("n").alias("n"), F.sum("hashes").alias("hashes"), F.max(F.struct("n", "root", "hashes")).alias("main"), F.sum("sum").alias("sum")
     )
     # Two sets were compared already; buckets of the same sets need one comparison.
-    open_keys = by_key.where("n > 2 AND most < n").groupBy("n", "sum").agg(F.min_by(F.struct("key", "main", "most"), "key").alias("x"))
+    open_keys = by_key.where("n > 2 AND main.n < n").groupBy("n", "sum").agg(F.min_by(F.struct("key", "main", "hashes"), "key").alias("x"))
+    parts = lambda n, hashes: F.ceil(F.greatest(n / BLOCK_ROWS, hashes / BLOCK_HASHES)).cast("int")
     open_keys = open_keys.select(
-        "x.key", "x.main",
-        F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("ms"),
-        F.ceil((F.col("n") - F.col("x.most")) / BLOCK_ROWS).cast("int").alias("qs"),
+        "x.key", F.col("x.main.root").alias("main"),
+        parts(F.col("n"), F.col("x.hashes")).alias("ms"),
+        parts(F.col("n") - F.col("x.main.n"), F.col("x.hashes") - F.col("x.main.hashes")).alias("qs"),
     )
-    nodes = nodes.join(open_keys, "key")
+    nodes = nodes.drop("size").join(open_keys, "key")
     own = lambda parts: F.pmod(F.xxhash64("node"), F.col(parts)).cast("int")
     each = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
     others = nodes.select("key", own("ms").alias("m"), each("qs").alias("q"), "node", "root", F.lit(False).alias("asks"))
@@ -131,37 +138,72 @@ def _split_leftovers(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     return others.unionByName(asking)
 
 
-def _across_components(blocks: DataFrame, sketches: DataFrame, banding: Banding, best_only: bool) -> DataFrame:
-    """Promising pairs of different components within each block, or each asking node's best one."""
+def _in_blocks(rows: DataFrame, compare, schema: str) -> DataFrame:
+    """Apply ``compare`` to the rows of each block."""
+    keys = ["key", "m", "q"]
+
+    def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in whole_runs(batches, keys):
+            starts = [*run_starts(runs, keys).tolist(), runs.num_rows]
+            for first, last in zip(starts[:-1], starts[1:]):
+                yield from compare(runs.slice(first, last - first)).to_batches()
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare_runs, schema)
 
-    def compare(run: pa.Table) -> pa.RecordBatch:
-        registers = _register_matrix(run["registers"].combine_chunks())
-        node, root, asks, size = (run[c].to_numpy() for c in ("node", "root", "asks", "size"))
-        members = np.flatnonzero(~asks)
-        found = [np.zeros((0, 2), dtype=np.int64)]
+
+def _with_partners(blocks: DataFrame, sketches: DataFrame, banding: Banding) -> DataFrame:
+    """The rows of ``blocks`` whose estimated similarity to a set of another component comes near a link."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        registers = _register_matrix(block["registers"].combine_chunks())
+        root, asks, size = (block[c].to_numpy() for c in ("root", "asks", "size"))
+        members, near = np.flatnonzero(~asks), np.zeros(len(asks), dtype=bool)
         for i in np.flatnonzero(asks):
             others = members[root[members] != root[i]]
-            agreement = (registers[others] == registers[i]).mean(axis=1)
-            may = banding.may_link(agreement, size[others], size[i])
-            near = others[may]
-            if best_only and len(near):
-                near = near[agreement[may].argmax(keepdims=True)]
-            pairs = np.stack([np.full(len(near), node[i]), node[near]], axis=1)
-            found.append(np.sort(pairs, axis=1))
-        pairs = np.concatenate(found)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            found = others[banding.may_link((registers[others] == registers[i]).mean(axis=1), size[others], size[i])]
+            near[found] = True
+            near[i] = len(found) > 0
+        return block.drop_columns(["registers", "size"]).filter(pa.array(near))
 
-    keys = ["key", "m", "q"]
+    rows = blocks.join(sketches.select("node", "registers", "size"), "node").select(*blocks.columns, "registers", "size")
+    return _in_blocks(rows, compare, "key bigint, m int, q int, node bigint, root bigint, asks boolean")
 
-    def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_runs(batches, keys):
-            starts = [*run_starts(rows, keys).tolist(), rows.num_rows]
-            for first, last in zip(starts[:-1], starts[1:]):
-                yield compare(rows.slice(first, last - first))
 
-    rows = blocks.join(sketches.select("node", "registers", "size"), "node")
-    rows = rows.repartition(*keys).sortWithinPartitions(*keys)
-    return rows.mapInArrow(compare_runs, "a bigint, b bigint").distinct()
+def _shared_counts(items: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many values each of the other sets has in common with ``items``; all are sorted and not empty."""
+    values = np.concatenate(others)
+    at = np.minimum(np.searchsorted(items, values), len(items) - 1)
+    lengths = np.array([len(o) for o in others])
+    return np.add.reduceat((items[at] == values).astype(np.int64), np.cumsum(lengths) - lengths)
+
+
+def _links_across(blocks: DataFrame, sketches: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
+    """Links (a, b), confirmed on full sets, that connect whatever is linked within a block.
+
+    Each link returned joins two components of the block, so there are fewer
+    links than rows, however many pairs of sets are alike.
+    """
+
+    def compare(block: pa.Table) -> pa.Table:
+        registers = _register_matrix(block["registers"].combine_chunks())
+        node, root, asks, size = (block[c].to_numpy().copy() for c in ("node", "root", "asks", "size"))
+        items = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in block["items"]]
+        members, links = np.flatnonzero(~asks), []
+        for i in np.flatnonzero(asks):
+            others = members[root[members] != root[i]]
+            near = others[banding.may_link((registers[others] == registers[i]).mean(axis=1), size[others], size[i])]
+            if not len(near):
+                continue
+            both = _shared_counts(items[i], [items[j] for j in near])
+            linked = near[100 * both >= banding.link_numerator * (size[i] + size[near] - both)]
+            joined, first = np.unique(root[linked], return_index=True)
+            links += [(int(node[i]), int(node[j])) for j in linked[first]]
+            root[np.isin(root, joined)] = root[i]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    rows = blocks.join(sketches.select("node", "registers", "size"), "node").join(sets, "node")
+    return _in_blocks(rows, compare, "a bigint, b bigint")
 
 
 def linked_components(sketches: DataFrame, sets_of, banding: Banding) -> DataFrame:
@@ -169,28 +211,14 @@ def linked_components(sketches: DataFrame, sets_of, banding: Banding) -> DataFra
 
     ``sets_of(nodes)`` returns the full sets (node, items) of a table of nodes.
     First each bucket's sets are compared with its smallest one. Then each set
-    outside a bucket's largest component is compared with the likeliest set of
-    another component, as long as that joins components. What is left apart is
-    compared with all sets of other components in the bucket, so no link is lost.
+    outside a bucket's largest component is compared with all sets of other
+    components there, so no link is lost.
     """
     buckets = saved(_buckets(sketches, banding), "buckets")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        return saved(_confirmed(pairs, saved(sets_of(nodes), "sets"), banding.link_numerator), "links")
-
     checked = buckets.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
-    links = confirmed(saved(_promising(checked, sketches, banding), "pairs"))
-    roots = connected_components(links)
-    best_only = True
-    while True:
-        pairs = _across_components(_split_leftovers(buckets, roots), sketches, banding, best_only)
-        pairs = saved(pairs.join(checked, ["a", "b"], "left_anti"), "pairs")
-        more = None if pairs.isEmpty() else confirmed(pairs)
-        joins = more is not None and not more.isEmpty()
-        if joins:
-            links = links.unionByName(more)
-            roots = connected_components(links)
-        if not best_only:
-            return roots
-        checked, best_only = checked.unionByName(pairs), joins
+    pairs = saved(_promising(checked, sketches, banding), "pairs")
+    sets = saved(sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), "sets")
+    links = saved(_confirmed(pairs, sets, banding.link_numerator), "links")
+    blocks = saved(_with_partners(_split_leftovers(buckets, connected_components(links)), sketches, banding), "blocks")
+    sets = saved(sets_of(blocks.select("node").distinct()), "sets")
+    return connected_components(links.unionByName(_links_across(blocks, sketches, sets, banding)))
