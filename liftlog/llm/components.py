@@ -11,7 +11,7 @@ from liftlog.llm.work import saved
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -21,6 +21,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(least.select("a", F.col("root").alias("b"))).distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most, and no node has neighbours on both sides."""
+    end = lambda node, up: F.struct(F.col(node).alias("node"), F.lit(up).alias("up"))
+    ends = edges.select(F.explode(F.array(end("a", 1), end("b", 0))).alias("end")).select("end.*")
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n")).where("up > 1 OR (up = 1 AND n > 1)").count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each node of ``edges`` (a, b) to the smallest node it can reach, as (node, root).
 
@@ -29,13 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Loops (a = b) and rows with a null are ignored; roots map to themselves, and
     nodes without an edge to another node are absent. No edges give no rows.
     """
-    edges = saved(edges.select("a", "b").where("a <> b").distinct(), "edges")
-    state = None
-    while True:
-        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state or not seen[0]:
-            break
-        state = seen
+    edges = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    while not _are_stars(edges):
         edges = saved(_small_star(_large_star(edges)), "edges")
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)

@@ -219,6 +219,8 @@ def linked_components(sketches: DataFrame, sets_of, banding: Banding) -> DataFra
     pairs = saved(_promising(checked, sketches, banding), "pairs")
     sets = saved(sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), "sets")
     links = saved(_confirmed(pairs, sets, banding.link_numerator), "links")
-    blocks = saved(_with_partners(_split_leftovers(buckets, connected_components(links)), sketches, banding), "blocks")
+    roots = connected_components(links)
+    blocks = saved(_with_partners(_split_leftovers(buckets, roots), sketches, banding), "blocks")
     sets = saved(sets_of(blocks.select("node").distinct()), "sets")
-    return connected_components(links.unionByName(_links_across(blocks, sketches, sets, banding)))
+    known = roots.select(F.col("root").alias("a"), F.col("node").alias("b"))
+    return connected_components(known.unionByName(_links_across(blocks, sketches, sets, banding)))
