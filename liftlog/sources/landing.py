@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from liftlog.schemas import EXPECTED_HEADER, EXPORT_FIELDS, EXPORT_TEXT_SCHEMA
 
@@ -161,8 +162,6 @@ CSV_READ_OPTIONS = {
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Read back what :func:`land_snapshot` stored: ``athlete_id, dt, record_no`` and the texts."""
-    from pyspark.sql import types as T
-
     schema = T.StructType(
         [T.StructField("record_no", T.IntegerType())]
         + list(EXPORT_TEXT_SCHEMA.fields)
@@ -178,47 +177,64 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _local_path(uri: Column) -> Column:
+# Holds the text of a record that does not have fourteen fields.
+MALFORMED = "_malformed"
+
+
+def export_csv_reader(spark: SparkSession):
+    """A reader of the fourteen texts by position that keeps ragged records, with their text in ``_malformed``."""
+    schema = T.StructType([*EXPORT_TEXT_SCHEMA.fields, T.StructField(MALFORMED, T.StringType())])
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).options(mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED)
+
+
+def field_count() -> Column:
+    """Fields of a record read by :func:`export_csv_reader`; 0 if it is malformed in another way."""
+    commas = F.regexp_count(F.regexp_replace(MALFORMED, '"[^"]*+"', ""), F.lit(","))
+    counted = F.when(commas + 1 != EXPORT_FIELD_COUNT, commas + 1).otherwise(0)
+    return F.when(F.col(MALFORMED).isNull(), EXPORT_FIELD_COUNT).otherwise(counted).cast("int")
+
+
+def plain_path(uri: Column) -> Column:
     """``_metadata.file_path`` is a URL-encoded URI; compare paths in plain form."""
-    return F.regexp_replace(F.url_decode(uri), "^file:(//)?", "")
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^file:(//)?", "")
 
 
-def read_export_csv(spark: SparkSession, files: DataFrame) -> DataFrame:
+def read_export_csv(spark: SparkSession, files: DataFrame, keep_ragged: bool = False) -> DataFrame:
     """Read export CSV files by position into the fourteen texts, with file identity.
 
     ``files`` has ``landing_id`` and ``location`` (the absolute path of that
     file version). The schema is explicit and never inferred; the header line
     is skipped and fields bind by position, so a reordered header does not
-    move values. A record with the wrong number of fields fails the read
-    (``FAILFAST``). Record numbers follow file order: a multi-line CSV file is
-    not splittable, so one task reads each file front to back and the row id
-    within the task counts its records.
+    move values. A record with the wrong number of fields fails the read; with
+    ``keep_ragged`` it is returned, and ``n_fields`` counts each record's fields.
+    Record numbers follow file order: a multi-line CSV file is not splittable,
+    so one task reads each file front to back and the row id within the task
+    counts its records.
     """
     locations = [r["location"] for r in files.select("location").collect()]
     if not locations:
-        from pyspark.sql import types as T
-
         empty = T.StructType(
             [T.StructField("landing_id", T.LongType()), T.StructField("record_no", T.IntegerType())]
             + list(EXPORT_TEXT_SCHEMA.fields)
             + [T.StructField("file_size", T.LongType()), T.StructField("file_modified_at", T.TimestampNTZType())]
+            + [T.StructField("n_fields", T.IntegerType())] * keep_ragged
         )
         return spark.createDataFrame([], empty)
     rows = (
-        spark.read.schema(EXPORT_TEXT_SCHEMA)
-        .options(**CSV_READ_OPTIONS)
-        .option("mode", "FAILFAST")
+        export_csv_reader(spark)
+        .option("mode", "PERMISSIVE" if keep_ragged else "FAILFAST")
         .csv(locations)
         .select(
             *EXPORT_FIELDS,
-            _local_path(F.col("_metadata.file_path")).alias("location"),
+            field_count().alias("n_fields"),
+            plain_path(F.col("_metadata.file_path")).alias("location"),
             F.col("_metadata.file_size").alias("file_size"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified_at"),
             F.monotonically_increasing_id().alias("_row"),
         )
     )
     first = rows.groupBy("location").agg(F.min("_row").alias("_first"))
-    ids = files.select("landing_id", _local_path(F.col("location")).alias("location"))
+    ids = files.select("landing_id", F.regexp_replace("location", "^file:(//)?", "").alias("location"))
     return (
         rows.join(first, "location")
         .join(ids, "location")
@@ -228,6 +244,7 @@ def read_export_csv(spark: SparkSession, files: DataFrame) -> DataFrame:
             *EXPORT_FIELDS,
             "file_size",
             "file_modified_at",
+            *["n_fields"] * keep_ragged,
         )
     )
 
