@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from liftlog.llm.decontamination import benchmark_overlap
 from liftlog.llm.languages import identify_languages, learn_languages
-from liftlog.llm.near_duplicates import near_duplicates
+from liftlog.llm.near_duplicates import BANDING, near_duplicates
 from liftlog.llm.secrets import find_secrets, redacted
 from liftlog.llm.tokens import encode_texts, read_ranks
 from liftlog.llm.work import saved
 
+# Near copies go from a similarity of 0.8 on. Such a pair misses all bands with probability 3e-6.
+NEAR_COPIES = BANDING._replace(bands=42, width=6, link_numerator=80)
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """All rows whose id is not among ``dropped``; a null id stays."""
@@ -31,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    return _without(docs, near_duplicates(docs, banding=NEAR_COPIES).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
