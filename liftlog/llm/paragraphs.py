@@ -1,4 +1,10 @@
-"""Paragraphs that repeat across documents, found by MinHash banding."""
+"""Text that repeats across documents: paragraphs by MinHash banding, passages by winnowed runs of words.
+
+A passage may be part of a longer line or run over several. Of all runs of
+RUN_WORDS words, each text keeps the one with the smallest hash in every RUN_WINDOW
+consecutive ones, so two texts that share PASSAGE_WORDS words keep a common run.
+Around common runs all others are then compared, which gives the exact extent.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +12,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlog.llm.links import Banding, linked_components
-from liftlog.llm.words import NON_SPACE, binary_column, distinct_in_rows, mixed, row_chunks, shingle_hashes, split_words, text_bytes
+from liftlog.llm.words import (
+    NON_SPACE,
+    Words,
+    binary_column,
+    distinct_in_rows,
+    mixed,
+    ranges,
+    row_chunks,
+    shingle_hashes,
+    span_hashes,
+    split_words,
+    text_bytes,
+)
 from liftlog.llm.work import saved
 
 SHINGLE_WORDS = 5
 MIN_WORDS = 20
 
+# Every passage of so many words that two documents share is found.
+PASSAGE_WORDS = 50
+RUN_WORDS = 25
+RUN_WINDOW = PASSAGE_WORDS - RUN_WORDS + 1
+
 # 16 bands of three minima, each stored in two 16-bit registers. A pair at a
 # similarity of 0.8 misses all bands with probability 1e-5.
 HASHES = 48
@@ -65,17 +88,106 @@ def _keys(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return mixed(np.add.reduceat(mixed(hashes), rows[:-1]) + np.diff(rows).astype(np.uint64)).view(np.int64)
 
 
+def _word_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, Words, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per chunk: first row, bytes, text starts, words, and each run's row, first word and hash."""
+    data, offsets = text_bytes(column)
+    for first, last in row_chunks(offsets):
+        own = data[offsets[first] : offsets[last]]
+        texts = offsets[first : last + 1] - offsets[first]
+        words = split_words(own, texts, NON_SPACE)
+        counts = np.maximum(np.diff(words.rows) - RUN_WORDS + 1, 0)
+        at = ranges(words.rows[:-1], counts)
+        if len(at):
+            yield first, own, texts, words, np.repeat(np.arange(len(counts)), counts), at, span_hashes(words.hashes, at, at + RUN_WORDS)
+
+
+def _winnowed(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Positions of the smallest hash of every RUN_WINDOW consecutive ones of a row."""
+    if len(hashes) < RUN_WINDOW:
+        return np.zeros(0, dtype=np.int64)
+    whole = np.flatnonzero(row[: len(row) - RUN_WINDOW + 1] == row[RUN_WINDOW - 1 :])
+    return np.unique(whole + np.lib.stride_tricks.sliding_window_view(hashes, RUN_WINDOW)[whole].argmin(axis=1))
+
+
+def _choose_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, _, _, words, row, at, hashes in _word_runs(batch["text"]):
+            chosen = _winnowed(hashes, row)
+            row, at = row[chosen], at[chosen]
+            columns = [batch["id"].take(pa.array(first + row)), pa.array((at - words.rows[row]).astype(np.int32)), pa.array(hashes[chosen].view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "word", "run"])
+
+
+def _runs_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All runs less than RUN_WINDOW words from one of the row's ``places``, with their line and characters."""
+    for batch in batches:
+        for first, own, texts, words, row, at, hashes in _word_runs(batch["text"]):
+            places = batch["places"].slice(first, len(texts) - 1)
+            centres = places.flatten().to_numpy() + np.repeat(words.rows[:-1], places.value_lengths().to_numpy())
+            steps = np.zeros(len(words.hashes) + 2 * RUN_WINDOW, dtype=np.int64)
+            np.add.at(steps, np.maximum(centres - RUN_WINDOW + 1, 0), 1)
+            np.add.at(steps, centres + RUN_WINDOW, -1)
+            near = np.cumsum(steps)[at] > 0
+            row, at, hashes = row[near], at[near], hashes[near]
+            chars = np.concatenate([[0], np.cumsum((own & 0xC0) != 0x80)])
+            lines = np.concatenate([[0], np.cumsum(own == 0x0A)])
+            start, end, text = words.starts[at], words.ends[at + RUN_WORDS - 1], texts[row]
+            numbers = (at - words.rows[row], lines[start] - lines[text], chars[start] - chars[text], chars[end] - chars[text])
+            columns = [batch["id"].take(pa.array(first + row)), pa.array(hashes.view(np.int64)), *(pa.array(x.astype(np.int32)) for x in numbers)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "run", "word", "paragraph", "start_char", "end_char"])
+
+
+def _repeated_passages(texts: DataFrame) -> DataFrame:
+    """Passages of ``texts`` (id, text) that other ids hold word for word.
+
+    Each run of words belongs to the smallest id that has it. A passage is a
+    stretch of runs that follow one another both here and there.
+    """
+    ids = texts.schema["id"].dataType.simpleString()
+    chosen = saved(texts.mapInArrow(_choose_runs, f"id {ids}, word int, run bigint"), "runs")
+    shared = chosen.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("run")
+    places = chosen.join(shared, "run").groupBy("id").agg(F.collect_set("word").alias("places"))
+    nearby = texts.join(places, "id").select("id", "text", "places")
+    runs = saved(nearby.mapInArrow(_runs_nearby, f"id {ids}, run bigint, word int, paragraph int, start_char int, end_char int"), "nearby")
+    owners = runs.groupBy("run").agg(F.min(F.struct("id", "word")).alias("first"), F.max("id").alias("last")).where("first.id < last")
+    copies = runs.join(owners, "run").select(*runs.columns, F.col("first.id").alias("owner"), (F.col("first.word") - F.col("word")).alias("shift"))
+    copies = copies.where("id <> owner OR shift = 0")
+    place = F.dense_rank().over(Window.partitionBy("id", "owner", "shift").orderBy("word"))
+    stretches = copies.withColumn("stretch", F.col("word") - place).groupBy("id", "owner", "shift", "stretch").agg(
+        F.min("paragraph").alias("paragraph"), F.min("start_char").alias("start_char"), F.max("end_char").alias("end_char"),
+        F.min("word").alias("word"), (F.max("word") - F.min("word") + RUN_WORDS).alias("n_words"),
+    )
+    stretches = saved(stretches, "stretches")
+    own = stretches.where("id = owner").select("owner", F.col("word").alias("from"), (F.col("word") + F.col("n_words")).alias("to"))
+    there = F.col("word") + F.col("shift")
+    found = stretches.join(own, "owner").where((there >= F.col("from")) & (there + F.col("n_words") <= F.col("to")))
+    return found.select("id", "paragraph", "start_char", "end_char", "n_words", F.xxhash64("owner", "from").alias("cluster_id"), (F.col("id") == F.col("owner")).alias("kept"))
+
+
+def _outside_lines(passages: DataFrame, lines: DataFrame) -> DataFrame:
+    """Leave out passages whose copies all lie in lines of one cluster, which tell the same."""
+    line = lines.select("id", F.col("start_char").alias("from"), F.col("end_char").alias("to"), F.col("cluster_id").alias("line"))
+    inside = (passages["id"] == line["id"]) & (F.col("from") <= F.col("start_char")) & (F.col("end_char") <= F.col("to"))
+    held = passages.join(line, inside, "left").groupBy("cluster_id").agg(
+        F.min("line").alias("least"), F.max("line").alias("most"), F.bool_or(F.col("line").isNull()).alias("free")
+    )
+    return passages.join(held.where("free OR least < most").select("cluster_id"), "cluster_id", "left_semi").select(*passages.columns)
+
+
 def repeated_paragraphs(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS, banding: Banding = BANDING
 ) -> DataFrame:
-    """List every paragraph that also occurs, exactly or nearly, in another document.
+    """List every paragraph or passage that also occurs in another document.
 
     A paragraph is a line with at least ``min_words`` words. Two are alike if
     their sets of five-word shingles have a Jaccard similarity of 0.8 or more;
-    clusters are the components of that relation. Returns (id, paragraph,
-    start_char, end_char, n_words, cluster_id, kept), where positions are in
-    characters and ``kept`` marks the one copy to keep: the first in the
-    smallest id. Repeats inside a single document are left alone. Null and
+    clusters are the components of that relation. A passage is shared word for
+    word, wherever its lines break: all of PASSAGE_WORDS words or more are
+    found, and some from RUN_WORDS on. It has a row of its own unless lines of
+    one cluster hold all its copies. Returns (id, paragraph, start_char,
+    end_char, n_words, cluster_id, kept), where positions are in characters,
+    ``paragraph`` is the number of the first line, and ``kept`` marks the one
+    copy to keep: the first in the smallest id. Repeats inside a single document are left alone. Null and
     empty texts, rows with a null id and empty tables give no rows.
     """
     ids = documents.schema[id_column].dataType.simpleString()
@@ -109,12 +221,13 @@ def repeated_paragraphs(
     clusters = members.groupBy("cluster_id").agg(
         F.min(F.struct("id", "paragraph")).alias("first"), F.max("id").alias("last")
     ).where("first.id < last")
-    return members.join(clusters, "cluster_id").select(
-        F.col("id").alias(id_column), "paragraph", "start_char", "end_char", "n_words", "cluster_id",
-        (F.struct("id", "paragraph") == F.col("first")).alias("kept"),
+    lines = members.join(clusters, "cluster_id").select(
+        "id", "paragraph", "start_char", "end_char", "n_words", "cluster_id", (F.struct("id", "paragraph") == F.col("first")).alias("kept")
     )
+    lines, passages = saved(lines, "lines"), saved(_repeated_passages(texts), "passages")
+    return lines.unionByName(_outside_lines(passages, lines)).withColumnRenamed("id", id_column)
 
 
 def repeated_paragraphs_job(spark, sf_dir: str) -> DataFrame:
-    """Paragraphs of the ``documents`` table that repeat across documents."""
+    """Paragraphs and passages of the ``documents`` table that repeat across documents."""
     return repeated_paragraphs(spark.read.parquet(f"{sf_dir}/documents.parquet"))
