@@ -15,24 +15,29 @@ HEXADECIMAL = r"[0-9a-f]{24,}"
 
 KINDS = ("assign", "access", "hex", "entropy")
 
-# Strings that the entropy scan looks at, and the window that slides over them.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+UUID = r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}(?![0-9a-fA-F])"
+
+# Strings that the entropy scan looks at, in the first group, and the window that slides over them. UUIDs are no secrets and part such strings.
+CANDIDATE = rf"{UUID}|((?:(?!{UUID})[A-Za-z0-9+/_=-]){{20,}})"
 WINDOW = 20
 
-# Character classes: which strings belong to one, and the least bits a character
-# in every window. Random strings of 20 have about 3.4 bits of 16 symbols and
-# 4.1 bits of 64.
+# Windows of a long string are cut from blocks of so many, as finding a character takes longer the farther in it is.
+BLOCK = 1000
+
+# Character classes: which windows belong to one, and the least bits a character
+# in them. Random strings of 20 have about 3.4 bits of 16 symbols, 3.8 of 36 and
+# 4.1 of 64. A window may lack digits, but the whole stretch of windows may not.
 CLASSES = (
     (r"^(?=.*[0-9])(?=.*[A-Fa-f])([0-9A-F]+|[0-9a-f]+)$", 2.6),
-    (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.5),
+    (r"^(?=.*[A-Za-z])([0-9A-Z]+|[0-9a-z]+)$", 3.2),
+    (r"^(?=.*[a-z])(?=.*[A-Z])", 3.5),
 )
 
-# High-entropy strings that are no secrets: UUIDs, and placeholders with a sample word, an alphabet or a long repeat.
-ALLOWED = (
-    r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
-    r"(?i)example|placeholder|0123456789|abcdefghij",
-    r"(.)\1{5,}",
-)
+# High-entropy strings that are no secrets: placeholders with a sample word or an alphabet.
+ALLOWED = (r"(?i)example|placeholder|0123456789|abcdefghij",)
+
+# Plain words joined to the ends of a string, as in a path.
+JOINED_WORDS = r"^([A-Z]?[a-z]*[/_=-])+|([/_=-][A-Z]?[a-z]*)+$"
 
 _SPANS = "array<struct<start:int,rank:int,end:int>>"
 
@@ -59,40 +64,59 @@ def _spans(text: Column, pattern: str, rank: int, group: int = 0, least: int = 0
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
-def least_window_entropy(s: Column, window: int = WINDOW) -> Column:
-    """The lowest Shannon entropy, in bits a character, of all windows of an ASCII string.
+def entropy(s: Column) -> Column:
+    """The Shannon entropy of a string, in bits a character."""
+    count = lambda c: F.length(s) - F.length(F.replace(s, c, F.lit("")))
+    total = F.aggregate(F.split(s, ""), F.lit(0.0), lambda seen, c: seen + F.when(c != "", F.log2(count(c).cast("double"))).otherwise(0.0))
+    return F.log2(F.length(s).cast("double")) - total / F.length(s)
 
-    Sliding by one changes two counts, so the sum of n * log2(n) over the counts
-    is kept up to date instead of counted anew. Null for a string shorter than a window.
-    """
-    load = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
-    code = lambda i: F.ascii(F.substring(s, i, F.lit(1)))
-
-    def slide(seen: Column, i: Column) -> Column:
-        new, old = code(i), F.when(i > window, code(i - window)).otherwise(-1)
-        counts = seen["counts"]
-        entering = F.get(counts, new) - F.when(new == old, 1).otherwise(0)
-        leaving = F.when(old >= 0, load(F.get(counts, old)) - load(F.get(counts, old) - 1)).otherwise(0.0)
-        total = seen["total"] - leaving + load(entering + 1) - load(entering)
-        moved = F.transform(counts, lambda n, c: n + F.when(c == new, 1).otherwise(0) - F.when(c == old, 1).otherwise(0))
-        bits = F.when(i >= window, F.log2(F.lit(float(window))) - total / window)
-        return F.struct(moved.alias("counts"), total.alias("total"), F.least(seen["bits"], bits).alias("bits"))
-
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(None).cast("double").alias("bits"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(s)), start, slide, lambda seen: seen["bits"])
-
-
-def _high_entropy(text: Column, spans: Column, allowed: tuple[str, ...]) -> Column:
-    def secret(span: Column) -> Column:
-        s = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        random = F.lit(False)
+
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _random_windows(s: Column) -> Column:
+    """Where in ``s`` the windows start whose entropy reaches the limit of their class."""
+
+    def random(window: Column) -> Column:
+        found = F.lit(False)
         for members, bits in CLASSES:
-            random = random | (s.rlike(members) & (least_window_entropy(s) >= bits))
+            found = found | (window.rlike(members) & (entropy(window) >= bits))
+        return found
+
+    def in_block(at: Column) -> Column:
+        places = lambda block: F.filter(
+            F.sequence(F.lit(0), F.length(block) - WINDOW), lambda i: _with(F.substring(block, i + 1, F.lit(WINDOW)), random)
+        )
+        return F.transform(_with(F.substring(s, at + 1, F.lit(BLOCK + WINDOW - 1)), places), lambda i: at + i)
+
+    return F.when(s.rlike("[0-9]"), F.flatten(F.transform(F.sequence(F.lit(0), F.length(s) - WINDOW, F.lit(BLOCK)), in_block))).otherwise(F.array().cast("array<int>"))
+
+
+def _high_entropy(text: Column, candidates: Column, known: Column, allowed: tuple[str, ...]) -> Column:
+    """The stretches of ``candidates`` that random windows cover, outside ``known`` spans."""
+
+    def stretches(starts: Column) -> Column:
+        first = F.filter(starts, lambda x, k: (k == 0) | (x - F.get(starts, k - 1) > WINDOW))
+        last = F.filter(starts, lambda x, k: (k == F.size(starts) - 1) | (F.get(starts, k + 1) - x > WINDOW))
+        return F.zip_with(first, last, lambda a, b: F.struct(a.alias("start"), F.lit(3).alias("rank"), (b + WINDOW).alias("end")))
+
+    def found(c: Column) -> Column:
+        starts = F.transform(_random_windows(F.substring(text, c["start"] + 1, c["end"] - c["start"])), lambda i: c["start"] + i)
+        free = F.filter(starts, lambda i: ~F.exists(known, lambda k: (k["start"] < i + WINDOW) & (i < k["end"])))
+        return _with(free, stretches)
+
+    def secret(s: Column) -> Column:
+        """Whether a stretch has digits and no excuse: a sample word joined to a string long enough by itself is none."""
+        core = F.regexp_replace(s, JOINED_WORDS, "")
+        kept = s.rlike("[0-9]")
         for pattern in allowed:
-            random = random & ~s.rlike(pattern)
-        return random
+            kept = kept & (~s.rlike(pattern) | ((F.length(core) >= WINDOW) & ~core.rlike(pattern)))
+        return kept
 
-    return F.filter(spans, secret)
+    spans = F.flatten(F.transform(candidates, found)).cast(_SPANS)
+    return F.filter(spans, lambda x: secret(F.substring(text, x["start"] + 1, x["end"] - x["start"])))
 
 
 def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
@@ -100,16 +124,17 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
 
     ``secrets`` is an array of (start, rank, end) in characters, end exclusive,
     by start and then rank, the kind's place in ``KINDS``. Known forms always
-    stay; strings of high entropy are added where they overlap none of these
-    and match no pattern in ``allowed``. Null texts become empty and have no
+    stay; strings of high entropy are added as far as they overlap none of
+    these, also when joined to ordinary text, unless they match a pattern in
+    ``allowed``. Their spans may take in some of the text next to them. Null texts become empty and have no
     secrets. Every input row gives one row; ids are passed through.
     """
     text = F.col("text")
     rows = documents.select(F.col(id_column).alias(id_column), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     known = F.concat(_spans(text, ASSIGNED, 0, 2, ASSIGNED_LENGTH), _spans(text, ACCESS_KEY, 1), _spans(text, HEXADECIMAL, 2))
-    rows = rows.select(id_column, "text", known.alias("known"), _spans(text, CANDIDATE, 3).alias("candidates"))
-    apart = F.filter("candidates", lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
-    return rows.select(id_column, "text", F.array_sort(F.concat("known", _high_entropy(text, apart, allowed))).alias("secrets"))
+    rows = rows.select(id_column, "text", known.alias("known"), _spans(text, CANDIDATE, 3, 1, WINDOW).alias("candidates"))
+    random = _high_entropy(text, F.col("candidates"), F.col("known"), allowed)
+    return rows.select(id_column, "text", F.array_sort(F.concat("known", random)).alias("secrets"))
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
