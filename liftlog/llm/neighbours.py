@@ -7,9 +7,11 @@ another: a neighbour's neighbour is likely to be near. Queries walk the
 finished graph greedily, from themselves outwards, until none of their best
 vectors has an unvisited neighbour.
 
-Vectors are compared as 8-bit codes and only final candidates exactly. A last
-component lifts all codes to the same length, after which the largest inner
-product is also the nearest code.
+Vectors are compared as 8-bit codes, each rounded by a scale of its own, and
+only final candidates exactly. A last component, the height, lifts all vectors
+to the same length, after which the largest inner product is also the nearest
+vector. Vectors much longer than most suit many queries but are in few lists, so
+the longest of them are compared with every query.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ FIRST_ORDERS = 8
 FIRST_BLOCK = 8192
 MEETING = 64
 BEAM = 100
+LONG = 1.5
+LONGEST = 1024
 
 _LISTS = "node bigint, ids array<bigint>, near array<float>"
 
@@ -41,6 +45,23 @@ def _matrix(column: pa.ChunkedArray | pa.Array, dtype=np.int8) -> np.ndarray:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]].view(dtype).reshape(len(column), -1)
 
 
+def _coded(values: np.ndarray, longest: float) -> np.ndarray:
+    """A row of bytes for each vector: its components by its own scale, then that scale and its height.
+
+    The height is counted from ``longest`` down, so that it is exact for short vectors.
+    """
+    scale = np.abs(values).max(axis=1, keepdims=True) / 127
+    squares = (values**2).sum(axis=1, keepdims=True)
+    height = squares / (longest + np.sqrt(np.maximum(0, longest**2 - squares)))
+    return np.hstack([np.rint(values / scale).astype(np.int8), np.hstack([scale, height]).astype(np.float32).view(np.int8)])
+
+
+def _decoded(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whole-number components, whose products are exact, and the scales and heights."""
+    scale, height = np.ascontiguousarray(codes[:, -8:]).view(np.float32).astype(np.float64).T
+    return codes[:, :-8].astype(np.float32), scale, height
+
+
 def _lists(node: np.ndarray, counts: np.ndarray, ids: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
     bounds = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
     columns = [pa.array(node), pa.ListArray.from_arrays(bounds, pa.array(ids)), pa.ListArray.from_arrays(bounds, pa.array(near.astype(np.float32)))]
@@ -49,11 +70,13 @@ def _lists(node: np.ndarray, counts: np.ndarray, ids: np.ndarray, near: np.ndarr
 
 def _nearest_within(nodes: np.ndarray, codes: np.ndarray, least: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
     """For each node, up to ``most`` of the others that are nearer than its ``least``."""
-    values = codes.astype(np.float32)
+    values, scale, height = _decoded(codes)
+    squares = (values**2).sum(axis=1) * scale**2
     most = min(most, len(nodes) - 1)
     for at in range(0, len(nodes) if most > 0 else 0, 512):
         own = slice(at, at + 512)
-        far = -(values[own] @ values.T)
+        # Each term is the same from either side, so equal pairs get equal values.
+        far = squares[own, None] + squares + (height[own, None] - height) ** 2 - 2 * (scale[own, None] * scale) * (values[own] @ values.T)
         far[nodes[own, None] == nodes[None, :]] = np.inf
         best = np.argpartition(far, most - 1, axis=1)[:, :most]
         near = -np.take_along_axis(far, best, axis=1)
@@ -91,7 +114,7 @@ def _first_graph(points: DataFrame, neighbours: int) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                codes = _matrix(batch["code"]).astype(np.float32)
+                codes = _decoded(_matrix(batch["code"]))[0]
                 planes = np.random.default_rng(0).standard_normal((codes.shape[1], FIRST_ORDERS, 30))
                 for order in range(FIRST_ORDERS):
                     bits = codes @ planes[:, order] > 0
@@ -159,19 +182,33 @@ def _with_codes(graph: DataFrame, points: DataFrame) -> DataFrame:
     return edges.repartition("node").sortWithinPartitions("node").mapInArrow(pack, "node bigint, ids array<bigint>, codes binary")
 
 
-def _walk(graph: DataFrame, queries: DataFrame, beam: int) -> DataFrame:
-    """(query, ids): the ``beam`` nearest nodes that each query (node, code) meets on the graph."""
+def _walk(graph: DataFrame, queries: DataFrame, beam: int, long_nodes: np.ndarray, long_codes: np.ndarray) -> DataFrame:
+    """(query, ids): the ``beam`` nearest nodes that each query (node, code) meets on the graph or among the long ones."""
+
+    def products(code: pa.Scalar, codes: np.ndarray) -> np.ndarray:
+        # The query's own scale changes nothing in the order.
+        values, scale, _ = _decoded(codes)
+        return (values @ np.frombuffer(code.as_buffer(), dtype=np.int8)[:-8].astype(np.float32)) * scale
+
+    def look_at_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, code in zip(batch["node"], batch["code"]):
+                near = products(code, long_codes)
+                best = np.argsort(-near, kind="stable")[:beam]
+                best = best[long_nodes[best] != node.as_py()]
+                yield _lists(np.array([node.as_py()]), np.array([len(best)]), long_nodes[best], near[best])
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for query, code, ids, codes in zip(batch["query"], batch["code"], batch["ids"], batch["codes"]):
-                own = np.frombuffer(code.as_buffer(), dtype=np.int8).astype(np.float32)
-                others = np.frombuffer(codes.as_buffer(), dtype=np.int8).reshape(-1, len(own)).astype(np.float32)
                 ids = ids.values.to_numpy()
-                yield _lists(np.array([query.as_py()]), np.array([len(ids)]), ids, others @ own)
+                near = products(code, np.frombuffer(codes.as_buffer(), dtype=np.int8).reshape(len(ids), -1))
+                yield _lists(np.array([query.as_py()]), np.array([len(ids)]), ids, near)
 
     # Lists are merged per query, so the query stands in the node column.
     best = queries.select("node", F.array("node").alias("ids"), F.array(F.lit(float("inf")).cast("float")).alias("near"))
+    if len(long_nodes):
+        best = saved(_merged(best.unionByName(queries.select("node", "code").mapInArrow(look_at_long, _LISTS)), beam), "best")
     visited = queries.select(F.col("node").alias("query"), "node").where("false")
     while True:
         seen = visited.groupBy("query").agg(F.collect_set("node").alias("seen"))
@@ -204,7 +241,7 @@ def nearest_neighbours(
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda a, x: a + x * x))
     rows = rows.where(F.col("id").isNotNull() & vector.isNotNull()).where(finite).withColumn("norm", norm).where("norm > 0")
-    sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.max("norm").alias("norm"))
+    sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.max("norm").alias("norm"), F.exp(F.avg(F.log("norm"))).alias("typical"))
     usual = sizes.orderBy(F.desc("n"), "size").first()
     if usual is None:
         none = "query_id bigint, rank int, id bigint, score double"
@@ -220,19 +257,17 @@ def nearest_neighbours(
         for batch in batches:
             if batch.num_rows:
                 values = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1)
-                lift = lambda x: pa.array([bytes(r) for r in np.rint(127 * x).astype(np.int8)], pa.binary())
-                scaled = values / usual["norm"]
-                rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1, keepdims=True)))
-                asking = values / batch["norm"].to_numpy()[:, None]
-                columns = [batch["node"], lift(np.hstack([scaled, rest])), lift(np.hstack([asking, np.zeros_like(rest)]))]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "code", "asking"])
-
-    points = saved(nodes.mapInArrow(code, "node bigint, code binary, asking binary"), "points")
+                codes = _coded(values / usual["typical"], usual["norm"] / usual["typical"])
+                yield pa.RecordBatch.from_arrays([batch["node"], pa.array([bytes(c) for c in codes], pa.binary()), batch["norm"]], ["node", "code", "norm"])
+
+    points = saved(nodes.mapInArrow(code, "node bigint, code binary, norm double"), "points")
+    long = points.where(F.col("norm") > LONG * usual["typical"]).orderBy(F.desc("norm"), "node").limit(LONGEST).select("node", "code").toArrow()
+    long_codes = _matrix(long["code"]) if long.num_rows else np.zeros((0, 8), dtype=np.int8)
     graph = saved(_with_codes(neighbour_graph(points), points), "index")
     asking = rows.where("asks").select(F.col("id").alias("query_id"), "vector").join(nodes.select("vector", "node"), "vector")
     asking = saved(asking, "queries")
-    queries = points.join(asking.select("node").distinct(), "node").select("node", F.col("asking").alias("code"))
-    found = _walk(graph, queries, beam).select(F.col("query").alias("node"), F.explode(F.array_distinct("ids")).alias("near"))
+    queries = points.join(asking.select("node").distinct(), "node").select("node", "code")
+    found = _walk(graph, queries, beam, long["node"].to_numpy(), long_codes).select(F.col("query").alias("node"), F.explode(F.array_distinct("ids")).alias("near"))
 
     product = F.aggregate(F.zip_with("asked", "vector", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
     exact = found.join(asking.select("node", F.col("vector").alias("asked")).dropDuplicates(["node"]), "node")
