@@ -22,24 +22,39 @@ from liftlog.llm.work import saved
 NEAR_COPIES = BANDING._replace(bands=42, width=6, link_numerator=80)
 
 
+KEY = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own, since ids may be null or repeat; written once, so that it stays the same."""
+    return saved(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """All rows whose id is not among ``dropped``; a null id stays."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """All rows whose key is not among ``dropped``."""
+    return docs.join(dropped.select(KEY), KEY, "left_anti").drop(KEY)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that fit none of the languages the labels teach."""
-    return _without(docs, identify_languages(docs, learn_languages(docs)).where("rejected"))
+    docs = _keyed(docs)
+    model = learn_languages(docs.withColumn("doc_id", F.coalesce("doc_id", KEY)))
+    return _without(docs, identify_languages(docs, model, KEY).where("rejected"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs, banding=NEAR_COPIES).where("NOT kept"))
+    """Keep one row of each group of near-duplicates: that with the smallest id, or any if none has one."""
+    docs = _keyed(docs)
+    groups = near_duplicates(docs, KEY, banding=NEAR_COPIES).join(docs.select(KEY, "doc_id"), KEY)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{KEY}")
+    return docs.join(kept, KEY, "left_semi").drop(KEY)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the ``benchmark`` table."""
-    return _without(docs, benchmark_overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("n_hit > 0"))
+    docs = _keyed(docs)
+    return _without(docs, benchmark_overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=KEY).where("n_hit > 0"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
