@@ -27,6 +27,9 @@ ORDER = 4
 # Labelled documents a language is learnt from, at most; the rest only cost time.
 SAMPLE_DOCUMENTS = 1000
 
+# Languages with fewer drawn documents keep them all for their counts and calibrate nothing.
+CALIBRATION_DOCUMENTS = 10
+
 # The share of each model that is the average of all languages. It bounds what
 # a few foreign letters, as in a quotation, can cost the text's main language.
 BACKGROUND = 0.2
@@ -184,14 +187,15 @@ def learn_languages(labelled: DataFrame, id_column: str = "doc_id", text_column:
     """Learn a model of each language in ``labelled``.
 
     About ``sample`` whole documents a language are drawn by a hash of their id;
-    a fifth of them only calibrates the rejection. Rows with a null id, text or
+    a fifth of them only calibrates the rejection, unless a language has too
+    few to spare. Rows with a null id, text or
     language are left out. Without any labelled text the model has no language.
     """
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).dropna()
-    share = rows.groupBy("lang").agg(F.least(F.lit(1.0), sample / F.count("*")).alias("share"))
+    share = rows.groupBy("lang").agg(F.least(F.lit(1.0), sample / F.count("*")).alias("share"), F.least(F.lit(sample), F.count("*")).alias("n"))
     place = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
     drawn = rows.join(F.broadcast(share), "lang").where(place < F.col("share")).drop("share")
-    calibrates = F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(5)) == 0
+    calibrates = (F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(5)) == 0) & (F.col("n") >= CALIBRATION_DOCUMENTS)
     counts = drawn.where(~calibrates).select("lang", "text").mapInArrow(_count, "lang string, gram string, n bigint")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     if counts.empty:
