@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from liftlog.config import new_run_root
 from liftlog.llm.runs import run_starts
-from liftlog.llm.work import running_starts
+from liftlog.llm.work import running_starts, saved
 
 BUCKET_BYTES = 32 << 20
 # At most so many buckets are left to one task.
@@ -83,7 +83,8 @@ def write_shards(
     buckets = -(-size // bucket_bytes)
     key = F.xxhash64(F.lit(seed), id_column, text_column)
     keyed = rows.select(F.struct(*rows.columns).alias("row"), key.alias("key"), F.pmod(key, F.lit(buckets)).alias("bucket"))
-    starts = running_starts(keyed.groupBy("bucket").agg(F.count("*").alias("n")), "bucket", "n").drop("n")
+    # Saved, so that the planner knows its size and need not shuffle the records to join it.
+    starts = saved(running_starts(keyed.groupBy("bucket").agg(F.count("*").alias("n")), "bucket", "n").drop("n"), "buckets")
 
     session = documents.sparkSession
     tasks = max(int(session.conf.get("spark.sql.shuffle.partitions")), -(-buckets // BUCKETS_A_TASK))
