@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlog.llm.decontamination import benchmark_overlap
@@ -16,45 +16,53 @@ from liftlog.llm.languages import identify_languages, learn_languages
 from liftlog.llm.near_duplicates import BANDING, near_duplicates
 from liftlog.llm.secrets import find_secrets, redacted
 from liftlog.llm.tokens import encode_texts, read_ranks
-from liftlog.llm.work import saved
+from liftlog.llm.work import saved, tidied
 
 # Near copies go from a similarity of 0.8 on. Such a pair misses all bands with probability 3e-6.
 NEAR_COPIES = BANDING._replace(bands=42, width=6, link_numerator=80)
 
 
-KEY = "row_key"
-
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The rows with a key of their own, since ids may be null or repeat; written once, so that it stays the same."""
-    return saved(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents without letters and those that fit none of the languages the labels teach."""
+    model = learn_languages(docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text"))))
+    # The whole row travels along in place of an id, since ids may be null or repeat.
+    row = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(docs.columns)])
+    known = identify_languages(docs.select(row.alias("row"), "text"), model, "row").where("NOT rejected")
+    return known.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """All rows whose key is not among ``dropped``."""
-    return docs.join(dropped.select(KEY), KEY, "left_anti").drop(KEY)
+def _identity(docs: DataFrame) -> Column:
+    """Tells rows apart whose ids are null or repeat; its order is that of the ids, nulls last."""
+    return F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text"))
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that fit none of the languages the labels teach."""
-    docs = _keyed(docs)
-    model = learn_languages(docs.withColumn("doc_id", F.coalesce("doc_id", KEY)))
-    return _without(docs, identify_languages(docs, model, KEY).where("rejected"))
+@tidied
+def surplus_copies(docs: DataFrame) -> DataFrame:
+    """Rows (id, repeated) that have to go, or of which one may stay because they are equal in id and text."""
+    groups = near_duplicates(docs.select(_identity(docs).alias("id"), "text"), "id", banding=NEAR_COPIES)
+    repeated = groups.where("kept AND n_shingles > 0").groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("repeated"))
+    return groups.where("NOT kept").select("id", F.lit(False).alias("repeated")).distinct().unionByName(repeated)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates: that with the smallest id, or any if none has one."""
-    docs = _keyed(docs)
-    groups = near_duplicates(docs, KEY, banding=NEAR_COPIES).join(docs.select(KEY, "doc_id"), KEY)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{KEY}")
-    return docs.join(kept, KEY, "left_semi").drop(KEY)
+    surplus = surplus_copies(docs)
+    repeated = surplus.where("repeated")
+    others = docs.join(surplus, _identity(docs) == surplus["id"], "left_anti")
+    return others.unionByName(docs.join(repeated, _identity(docs) == repeated["id"], "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
+@tidied
+def contaminated_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Hashes of the texts that hold a passage of ``benchmark``."""
+    found = benchmark_overlap(docs.select(F.xxhash64("text").alias("hash"), "text"), benchmark, id_column="hash")
+    return found.where("n_hit > 0").select("hash").distinct()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the ``benchmark`` table."""
-    docs = _keyed(docs)
-    return _without(docs, benchmark_overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=KEY).where("n_hit > 0"))
+    found = contaminated_texts(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return docs.join(found, F.xxhash64(docs["text"]) == found["hash"], "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
