@@ -8,6 +8,8 @@ return the stored result; the others return a lazy DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from liftlog.config import new_run_root
 from liftlog.operators import approx, control as ctl, marts, quality, sets
 from liftlog.operators.models import classify_exercise_kind, flag_unit_outliers, forecast_weekly_volume
 from liftlog.plans import pipeline as pl
-from liftlog.schemas import BRONZE_COLUMNS, CONTROL_COLUMNS, TYPED_COLUMNS
+from liftlog.schemas import BRONZE_COLUMNS, CONTROL_COLUMNS, GOLD_SCHEMAS, TYPED_COLUMNS
 from liftlog.sources import landing as ld
 from liftlog.sources import tables as tb
 from liftlog.sources.tables import Warehouse
@@ -151,7 +153,7 @@ def build_gold_only_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     pl.build_bronze(spark, wh, full_refresh=True)
     pl.build_gold(spark, wh)
     parts = [
-        spark.read.parquet(wh.gold(name)).groupBy("athlete_id").agg(F.count("*").alias("n_rows")).select(
+        tb.read_gold(spark, wh, name).groupBy("athlete_id").agg(F.count("*").alias("n_rows")).select(
             F.lit(name).alias("gold_table"), "athlete_id", "n_rows"
         )
         for name in pl.GOLD_TABLES
@@ -162,9 +164,8 @@ def build_gold_only_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def merge_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge each athlete's newest export, past the target's latest end time, into the older bronze."""
-    area = landing_area(spark, tables_dir)
+def _older_bronze_and_news(area: pl.LandingArea) -> tuple[DataFrame, DataFrame]:
+    """Bronze of all but each athlete's newest export, and the newest one's sets past that bronze's latest end time."""
     newest = ctl.newest_landings(area.valid)
     rows = typed(area)
     older = rows.join(newest, ["athlete_id", "landing_id"], "left_anti")
@@ -175,7 +176,36 @@ def merge_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(marks, "athlete_id", "left")
         .where(F.col("end_time") > F.coalesce(F.col("_m"), ctl.seed_mark()))
     )
-    return ctl.merge_upsert(target, sets.bronze_rows(source))
+    return target, sets.bronze_rows(source)
+
+
+def merge_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge each athlete's newest export, past the target's latest end time, into the older bronze."""
+    wh = _warehouse(spark, "merge")
+    target, source = _older_bronze_and_news(landing_area(spark, tables_dir))
+    target = tb.stage(target, wh.staging("merge", "target"))
+    return ctl.merge_upsert(target, tb.stage(source, wh.staging("merge", "source")))
+
+
+def incremental_gold_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge each athlete's newest export into stored bronze and refresh the gold rows it touches; return all of gold."""
+    wh = _warehouse(spark, "gold-refresh")
+    target, source = _older_bronze_and_news(landing_area(spark, tables_dir))
+    pl.store_bronze(spark, wh, target)
+    pl.build_gold(spark, wh)
+    pl.merge_into_layers(spark, wh, source)
+    return all_gold(spark, wh)
+
+
+def all_gold(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The three gold tables together; columns that a table lacks are NULL."""
+    columns = {f.name: f.dataType for schema in GOLD_SCHEMAS.values() for f in schema.fields}
+    parts = []
+    for name in pl.GOLD_TABLES:
+        rows = tb.read_gold(spark, wh, name)
+        values = [F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c) for c, t in columns.items()]
+        parts.append(rows.select(F.lit(name).alias("gold_table"), *values))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def quarantine_bad_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,7 +311,7 @@ def _gold_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     area = landing_area(spark, tables_dir)
     wh = _warehouse(spark, name)
     pl.build_gold(spark, wh, bronze=full_bronze(area), tables=(name,))
-    return spark.read.parquet(wh.gold(name))
+    return tb.read_gold(spark, wh, name)
 
 
 def session_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:

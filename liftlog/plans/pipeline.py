@@ -5,9 +5,10 @@ on its own. A failed athlete keeps its published bronze, gold and mark,
 while the others go ahead. The mark is written last, so a run that stops
 part-way is simply run again: every step before it can be repeated.
 
-Storage: raw is append-only and partitioned by ``dt``; bronze is partitioned
-by the month of ``start_time`` and only the touched months are rewritten;
-gold is rebuilt from bronze; the control table is append-only.
+Storage: raw is append-only and partitioned by ``dt``, with an index of the
+loaded files; bronze is partitioned by the month of ``start_time`` and only the
+touched months are rewritten; gold is brought in line with what changed in
+bronze; the control table is append-only.
 """
 
 from __future__ import annotations
@@ -19,14 +20,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlog.functions.columns import month_start
+from liftlog.functions.columns import month_start, parse_wall_clock, week_start
 from liftlog.operators import control as ctl
 from liftlog.operators import marts, quality
 from liftlog.operators.sets import bronze_rows, dedupe_snapshots, typed_sets
-from liftlog.schemas import BRONZE_COLUMNS, RAW_SCHEMA
+from liftlog.schemas import BRONZE_COLUMNS, FILE_INDEX_SCHEMA, RAW_SCHEMA
 from liftlog.sources import tables as tb
 from liftlog.sources.landing import export_rows, ragged_files, valid_exports
-from liftlog.sources.tables import BRONZE_PARTITION, Warehouse
+from liftlog.sources.tables import ATHLETE_GROUP, BRONZE_PARTITION, Publication, Warehouse
 
 # Identity of one file version: a replaced object is a new version.
 FILE_IDENTITY = ["file_path", "landed_at", "file_size"]
@@ -57,6 +58,12 @@ def _distinct_values(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
+def _file_spans(raw: DataFrame) -> DataFrame:
+    """Per loaded file: its number of records and their earliest and latest end time."""
+    end = parse_wall_clock("end_time")
+    return raw.groupBy("landing_id").agg(F.count("*").alias("n_records"), F.min(end).alias("first_end_time"), F.max(end).alias("last_end_time"))
+
+
 def load_raw(
     spark: SparkSession,
     wh: Warehouse,
@@ -67,144 +74,165 @@ def load_raw(
 ) -> DataFrame:
     """Append every file version in ``files`` not loaded before; return the athletes rejected.
 
-    Files are matched to raw by file identity, reading only the raw
-    partitions of the candidate dates. A file with a ragged record is
+    The file index tells which versions are loaded. A file with a ragged record is
     rejected whole: no record of it reaches raw. With ``reject="athlete"``
     (a scheduled run) nothing else of that athlete is loaded either, so the
     athlete's run fails without changing raw; with ``reject="file"`` only
-    the bad files are left out. The append is one write job,
-    so it commits whole or not at all, and running it again adds nothing.
+    the bad files are left out. The append is one write job, so it commits
+    whole or not at all. The index follows it; files that a stopped run
+    appended without indexing them are found in raw and only indexed. Loading
+    again adds nothing.
     """
-    dates = _distinct_values(files, "dt")
-    raw = tb.read_raw(spark, wh)
-    if dates:
-        done = raw.where(F.col("dt").isin(dates)).select(*FILE_IDENTITY).distinct()
-        todo = files.join(done, FILE_IDENTITY, "left_anti")
-    else:
-        todo = files.limit(0)
-    todo = tb.stage(todo.select("landing_id", "athlete_id", "dt", *FILE_IDENTITY), wh.staging(wh.new_run_id(), "to_load"))
-    bad = ragged_files(todo, area.records)
-    if reject == "file":
-        ok = todo.join(bad.select("landing_id"), "landing_id", "left_anti")
-    else:
-        ok = todo.join(bad.select("athlete_id"), "athlete_id", "left_anti")
-    rejected = bad.select("athlete_id").distinct()
+    run_id = wh.new_run_id()
+    todo = files.join(tb.read_file_index(spark, wh), FILE_IDENTITY, "left_anti")
+    todo = tb.stage(todo.select("landing_id", "athlete_id", "dt", *FILE_IDENTITY), wh.staging(run_id, "to_load"))
+    dates = F.col("dt").isin(_distinct_values(todo, "dt"))
+    appended = tb.stage(tb.read_raw(spark, wh).where(dates).select("landing_id").distinct(), wh.staging(run_id, "appended"))
+    fresh = todo.join(appended, "landing_id", "left_anti")
+    bad = ragged_files(fresh, area.records)
+    key = "landing_id" if reject == "file" else "athlete_id"
+    ok = fresh.join(bad.select(key), key, "left_anti")
     rows = export_rows(ok, area.records).withColumn("_loaded_at", loaded_at)
     rows = tb.clustered(rows.select(*[f.name for f in RAW_SCHEMA.fields]), "dt", "landing_id", "record_no")
     tb.append(rows, wh.raw, ["dt"])
-    return rejected
-
 
-def _bronze_athletes(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return tb.read_bronze(spark, wh).select("athlete_id").distinct()
+    loaded = ok.unionByName(todo.join(appended, "landing_id", "left_semi"))
+    spans = _file_spans(tb.read_raw(spark, wh).where(dates))
+    entries = loaded.join(spans, "landing_id", "left").withColumn("n_records", F.coalesce("n_records", F.lit(0)))
+    tb.append(entries.select(*FILE_INDEX_SCHEMA.names).coalesce(1), wh.file_index)
+    return bad.select("athlete_id").distinct()
 
 
-def _gold_from(bronze: DataFrame) -> dict[str, DataFrame]:
-    sessions = marts.session_volume(bronze)
-    return {
-        "session_volume": sessions,
-        "weekly_totals": marts.weekly_totals(sessions),
-        "personal_records": marts.personal_records(bronze),
-    }
+def new_sets(spark: SparkSession, wh: Warehouse, run_id: str, athletes: DataFrame, control: DataFrame) -> DataFrame:
+    """Stage the set rows that a run brings into bronze.
 
-
-def stage_bronze(
-    spark: SparkSession,
-    wh: Warehouse,
-    run_id: str,
-    athletes: DataFrame,
-    control: DataFrame,
-    full_refresh: bool = False,
-) -> tuple[DataFrame, DataFrame]:
-    """Stage the new bronze months for ``athletes`` and check them.
-
-    Athletes with no bronze yet (or all of them with ``full_refresh``) are
-    built from all of their raw rows, newest copy of each set. The others
-    merge their raw rows past the mark. Returns the staged rows (tagged
-    ``new`` for candidate rows and ``old`` for the rows they may replace)
-    and the per-athlete failures found on the candidate rows.
+    Athletes without bronze are built from all of their raw rows, newest copy of
+    each set. The others bring their rows past the mark, and only files that
+    reach past it are read.
     """
-    raw = tb.read_raw(spark, wh).join(athletes, "athlete_id", "left_semi")
-    typed = typed_sets(raw)
-    if full_refresh:
-        first, incremental = athletes, athletes.limit(0)
-    else:
-        built = _bronze_athletes(spark, wh)
-        first = athletes.join(built, "athlete_id", "left_anti")
-        incremental = athletes.join(built, "athlete_id", "left_semi")
-    rebuilt = bronze_rows(dedupe_snapshots(typed.join(first, "athlete_id", "left_semi")))
-    source = bronze_rows(
-        dedupe_snapshots(ctl.rows_past_mark(typed.join(incremental, "athlete_id", "left_semi"), control))
-    )
-    if not full_refresh:
-        # Typing and dedupe run once: the candidate rows are staged, and both
-        # the list of touched months and the merge read the staged copy.
-        cand = tb.stage(
-            rebuilt.withColumn("_part", F.lit("rebuilt")).unionByName(source.withColumn("_part", F.lit("source"))),
-            wh.staging(run_id, "candidate"),
-        )
-        rebuilt = cand.where(F.col("_part") == "rebuilt").drop("_part")
-        source = cand.where(F.col("_part") == "source").drop("_part")
-    changed = athletes.select("athlete_id")
-    if full_refresh:
-        target = tb.read_bronze(spark, wh, with_partition=True)
-        months = None
-    else:
-        months_df = rebuilt.unionByName(source).select(month_start("start_time").alias("m"))
-        months = _distinct_values(months_df, "m")
-        bronze = tb.read_bronze(spark, wh, with_partition=True)
-        has_null = any(m is None for m in months)
-        real = [m for m in months if m is not None]
-        cond = F.col(BRONZE_PARTITION).isin(real) if real else F.lit(False)
-        if has_null:
-            cond = cond | F.col(BRONZE_PARTITION).isNull()
-        target = bronze.where(cond)
-    old = target.select(*BRONZE_COLUMNS)
-    conflicts = ctl.merge_conflicts(old.join(incremental, "athlete_id", "left_semi"), source)
-    merged = ctl.merge_upsert(old.join(incremental, "athlete_id", "left_semi"), source)
-    candidate = rebuilt.unionByName(merged)
-    staged_rows = candidate.withColumn("_kind", F.lit("new")).unionByName(
-        old.withColumn("_kind", F.lit("old"))
-    )
-    staged = tb.stage(staged_rows.withColumn(BRONZE_PARTITION, month_start("start_time")), wh.staging(run_id, "bronze"))
-    new_rows = staged.where(F.col("_kind") == "new").select(*BRONZE_COLUMNS).join(changed, "athlete_id", "left_semi")
-    checks = quality.run_checks(
-        {"bronze": new_rows, **_gold_from(new_rows)}, quality.BRONZE_CHECKS + quality.GOLD_CHECKS
-    )
-    conflict_rows = conflicts.select(
+    built = tb.read_bronze(spark, wh).select("athlete_id").distinct().withColumn("built", F.lit(True))
+    index = ctl.with_mark(tb.read_file_index(spark, wh).join(athletes, "athlete_id", "left_semi"), control)
+    index = index.join(built, "athlete_id", "left").where("built IS NULL OR last_end_time > mark")
+    files = tb.stage(index.select("landing_id", "dt", "built", "mark"), wh.staging(run_id, "files"))
+    raw = tb.read_raw(spark, wh).where(F.col("dt").isin(_distinct_values(files, "dt"))).join(files.drop("dt"), "landing_id")
+    typed = typed_sets(raw, keep=("dt", "landed_at", "built", "mark")).where("built IS NULL OR end_time > mark")
+    return tb.stage(bronze_rows(dedupe_snapshots(typed)), wh.staging(run_id, "new_sets"))
+
+
+def stage_merge(spark: SparkSession, wh: Warehouse, run_id: str, source: DataFrame) -> DataFrame:
+    """Stage a merge of ``source`` into bronze, by athlete and key, for the months it touches.
+
+    Returns the bronze rows with their month and ``kind``: ``kept`` rows stay,
+    ``removed`` ones give way to the ``added`` rows of the same key. ``clash``
+    marks removed rows that two source rows would replace; their athlete's merge
+    must fail.
+    """
+    source = tb.with_partitions(source.select(*BRONZE_COLUMNS), "bronze")
+    target = tb.in_partitions(tb.read_bronze(spark, wh, with_partition=True), source.select(BRONZE_PARTITION).distinct())
+    keys = source.where("set_pk IS NOT NULL").groupBy("athlete_id", "set_pk").agg(F.count("*").alias("n"))
+    matched = target.join(keys, ["athlete_id", "set_pk"], "left")
+    kind = F.when(F.col("n").isNull(), F.lit("kept")).otherwise(F.lit("removed"))
+    target = matched.select(*target.columns, kind.alias("kind"), F.coalesce(F.col("n") > 1, F.lit(False)).alias("clash"))
+    added = source.withColumns({"kind": F.lit("added"), "clash": F.lit(False)})
+    return tb.stage(target.unionByName(added), wh.staging(run_id, "merge"))
+
+
+def _clashes(merge: DataFrame) -> DataFrame:
+    """Check failures of the athletes whose merge would replace one row by two."""
+    return merge.where("clash").select("athlete_id").distinct().select(
         "athlete_id",
         F.lit("bronze").alias("table_name"),
         F.lit("set_pk").alias("column_name"),
         F.lit("merge_single_match").alias("check_name"),
         F.lit(1).cast("bigint").alias("failures"),
     )
-    # Stored now: after publishing, the files that the conflicts are read from are gone.
-    report = tb.stage(checks.unionByName(conflict_rows), wh.staging(run_id, "bronze_checks"))
-    return staged, report
 
 
-def publish_bronze(
-    spark: SparkSession,
-    wh: Warehouse,
-    staged: DataFrame,
-    changed: DataFrame,
-    failed: DataFrame | None,
-    full_refresh: bool = False,
-) -> None:
-    """Publish staged bronze: new rows of athletes that passed, old rows of everyone else.
-
-    Only the staged months are replaced (dynamic partition overwrite); with
-    ``full_refresh`` the whole table is.
+def check_sets(spark: SparkSession, wh: Warehouse, run_id: str, bronze: DataFrame, clashes: DataFrame | None = None) -> DataFrame:
+    """Run the ten checks on bronze rows and the gold rows they give; stage and return the failures."""
+    sessions = marts.session_volume(bronze)
+    gold = {"session_volume": sessions, "weekly_totals": marts.weekly_totals(sessions), "personal_records": marts.personal_records(bronze)}
+    report = quality.run_checks({"bronze": bronze, **gold}, quality.BRONZE_CHECKS + quality.GOLD_CHECKS)
+    return tb.stage(report if clashes is None else report.unionByName(clashes), wh.staging(run_id, "bronze_checks"))
+
+
+def publish_merge(publication: Publication, merge: DataFrame, failed: DataFrame) -> DataFrame:
+    """Add the merged months to the publication; athletes in ``failed`` keep their old rows.
+
+    Returns the changes: the rows added and removed, with their ``kind``.
     """
-    ok = changed.join(failed, "athlete_id", "left_anti") if failed is not None else changed
-    new = staged.where(F.col("_kind") == "new").join(ok, "athlete_id", "left_semi")
-    old = staged.where(F.col("_kind") == "old").join(ok, "athlete_id", "left_anti")
-    rows = new.unionByName(old).select(*BRONZE_COLUMNS)
-    out = tb.bronze_for_storage(rows)
-    if full_refresh:
-        tb.publish(out, wh.bronze, [BRONZE_PARTITION])
-    else:
-        tb.publish(out, wh.bronze, [BRONZE_PARTITION], dynamic=True)
+    failing = failed.select("athlete_id").distinct().withColumn("failing", F.lit(True))
+    rows = merge.join(failing, "athlete_id", "left").withColumn("failing", F.coalesce("failing", F.lit(False)))
+    after = rows.where((F.col("kind") == "kept") | (F.col("failing") == (F.col("kind") == "removed")))
+    changes = rows.where(~F.col("failing") & (F.col("kind") != "kept")).drop("failing", "clash")
+    changes = tb.stage(changes, publication.wh.staging(publication.run_id, "changes"))
+    publication.replace_partitions("bronze", after.select(*BRONZE_COLUMNS), changes.select(BRONZE_PARTITION).distinct())
+    return changes
+
+
+def _rows_without(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    return stored.join(keys, tb.same(stored, keys, keys.columns), "left_anti")
+
+
+def _rows_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(keys, tb.same(rows, keys, keys.columns), "left_semi")
+
+
+def refresh_gold(spark: SparkSession, publication: Publication, changes: DataFrame) -> DataFrame:
+    """Add to the publication the gold rows that changed bronze rows touch; return the failed gold checks.
+
+    ``changes`` are those of a merge that is part of the same publication. A
+    workout's rows are computed anew for its athlete and month, a week's from its
+    workouts in both months it may span. A record is replaced by a better added
+    set; only if its own set was removed are all sets of that athlete and exercise
+    read again. Rows that no longer follow from bronze go. Partitions without a
+    touched row are left as they are.
+    """
+    wh = publication.wh
+    bronze = publication.staged_rows("bronze")
+    parts_of = lambda keys, name: tb.with_partitions(keys, name).select(*tb.partition_columns(name)).distinct()
+    stored = {name: tb.read_stored(spark, wh, name) for name in GOLD_TABLES}
+
+    starts = changes.select("athlete_id", F.col("start_time").alias("session_start_time"))
+    workouts = changes.select("athlete_id", BRONZE_PARTITION).distinct()
+    touched = parts_of(starts, "session_volume")
+    old = _rows_without(tb.in_partitions(stored["session_volume"], touched), workouts)
+    rows = old.drop(*touched.columns).unionByName(marts.session_volume(_rows_with(bronze, workouts)))
+    sessions = publication.replace_partitions("session_volume", rows, touched)
+
+    weeks = tb.stage(starts.select("athlete_id", week_start("session_start_time").alias("week_start")).distinct(), wh.staging(publication.run_id, "weeks"))
+    ends = weeks.select("athlete_id", F.explode(F.array("week_start", F.col("week_start") + F.expr("INTERVAL 6 DAYS"))).alias("session_start_time"))
+    untouched = _rows_without(parts_of(ends, "session_volume"), touched)
+    spanned = tb.in_partitions(stored["session_volume"], untouched).unionByName(sessions)
+    spanned = spanned.withColumn("week_start", week_start("session_start_time"))
+    touched = parts_of(weeks, "weekly_totals")
+    old = _rows_without(tb.in_partitions(stored["weekly_totals"], touched), weeks)
+    rows = old.drop(*touched.columns).unionByName(marts.weekly_totals(_rows_with(spanned, weeks)))
+    weekly = publication.replace_partitions("weekly_totals", rows, touched)
+
+    lifted = changes.where("weight_lbs IS NOT NULL")
+    exercises = lifted.select("athlete_id", "exercise_title").distinct()
+    touched = parts_of(exercises, "personal_records")
+    records = tb.in_partitions(stored["personal_records"], touched)
+    as_sets = records.select("athlete_id", "exercise_title", F.col("pr_weight_lbs").alias("weight_lbs"), F.col("pr_reps").alias("reps"), F.col("achieved_at").alias("end_time"))
+    removed = lifted.where("kind = 'removed'").select(*as_sets.columns).distinct()
+    lost = tb.stage(_rows_with(as_sets, removed).select("athlete_id", "exercise_title"), wh.staging(publication.run_id, "lost_records"))
+    lifts = _rows_without(_rows_with(as_sets, exercises), lost).unionByName(lifted.where("kind = 'added'").select(*as_sets.columns))
+    if not lost.isEmpty():
+        months = changes.select(BRONZE_PARTITION).distinct()
+        everything = _rows_without(tb.read_stored(spark, wh, "bronze"), months).unionByName(bronze)
+        lifts = lifts.unionByName(_rows_with(everything.select(*as_sets.columns), lost))
+    rows = _rows_without(records, exercises).drop(ATHLETE_GROUP).unionByName(marts.personal_records(lifts.withColumn("set_pk", F.lit(None).cast("string"))))
+    best = publication.replace_partitions("personal_records", rows, touched)
+
+    athletes = changes.select("athlete_id").distinct()
+    rebuilt = {"session_volume": sessions, "weekly_totals": weekly, "personal_records": best}
+    rebuilt = {name: df.join(athletes, "athlete_id", "left_semi") for name, df in rebuilt.items()}
+    return tb.stage(quality.run_checks(rebuilt, quality.GOLD_CHECKS), wh.staging(publication.run_id, "gold_checks"))
+
+
+def _keep_report(wh: Warehouse, run_id: str, report: DataFrame) -> None:
+    tb.append(report.withColumn("run_id", F.lit(run_id)), wh.quality)
 
 
 def build_gold(
@@ -214,32 +242,29 @@ def build_gold(
     bronze: DataFrame | None = None,
     tables: tuple[str, ...] = GOLD_TABLES,
 ) -> DataFrame:
-    """Rebuild gold tables from bronze (stored bronze by default) and run their checks.
+    """Rebuild whole gold tables from bronze (stored bronze by default) and run their checks.
 
-    Each table is staged and then published; weekly totals are rolled up
-    from the staged sessions. Returns the check failures, which are also
-    appended to the quality table. The control table is not touched.
+    All tables are staged and checked, then published together; weekly totals
+    are rolled up from the staged sessions. Returns the check failures, which are
+    also appended to the quality table; a manual build publishes its result
+    whole. The control table is not touched.
     """
+    tb.complete_publications(spark, wh)
     run_id = run_id or wh.new_run_id()
+    publication = Publication(spark, wh, run_id)
     bronze = tb.read_bronze(spark, wh) if bronze is None else bronze
     staged: dict[str, DataFrame] = {}
-    sessions = None
-    if "session_volume" in tables or "weekly_totals" in tables:
-        sessions = marts.session_volume(bronze)
     if "session_volume" in tables:
-        sessions = tb.overwrite_table(sessions, wh, run_id, "session_volume", wh.gold("session_volume"))
-        staged["session_volume"] = sessions
+        staged["session_volume"] = publication.replace_table("session_volume", marts.session_volume(bronze))
     if "weekly_totals" in tables:
-        staged["weekly_totals"] = tb.overwrite_table(
-            marts.weekly_totals(sessions), wh, run_id, "weekly_totals", wh.gold("weekly_totals")
-        )
+        sessions = staged.get("session_volume", marts.session_volume(bronze))
+        staged["weekly_totals"] = publication.replace_table("weekly_totals", marts.weekly_totals(sessions))
     if "personal_records" in tables:
-        staged["personal_records"] = tb.overwrite_table(
-            marts.personal_records(bronze), wh, run_id, "personal_records", wh.gold("personal_records")
-        )
+        staged["personal_records"] = publication.replace_table("personal_records", marts.personal_records(bronze))
     checks = [c for c in quality.GOLD_CHECKS if c[0] in staged]
     report = tb.stage(quality.run_checks(staged, checks), wh.staging(run_id, "gold_checks"))
-    tb.append(report.withColumn("run_id", F.lit(run_id)), wh.quality)
+    publication.commit()
+    _keep_report(wh, run_id, report)
     return report
 
 
@@ -248,15 +273,46 @@ def build_bronze(spark: SparkSession, wh: Warehouse, full_refresh: bool = False,
 
     With ``full_refresh`` (or no bronze yet for an athlete) bronze is built
     from every loaded export; otherwise rows past each athlete's current mark
-    are merged. The bronze checks run on the staged rows and are reported;
-    a manual build publishes its result whole. Returns the check failures.
+    are merged. The checks run on the staged rows and are reported;
+    a manual build publishes its result whole, but for athletes whose merge
+    would replace one row by two. Returns the check failures.
     """
+    tb.complete_publications(spark, wh)
     run_id = run_id or wh.new_run_id()
-    control = tb.read_control(spark, wh)
-    athletes = tb.stage(tb.read_raw(spark, wh).select("athlete_id").distinct(), wh.staging(run_id, "athletes"))
-    staged, report = stage_bronze(spark, wh, run_id, athletes, control, full_refresh)
-    publish_bronze(spark, wh, staged, athletes, None, full_refresh)
-    tb.append(report.withColumn("run_id", F.lit(run_id)), wh.quality)
+    publication = Publication(spark, wh, run_id)
+    if full_refresh:
+        rows = bronze_rows(dedupe_snapshots(typed_sets(tb.read_raw(spark, wh))))
+        report = check_sets(spark, wh, run_id, publication.replace_table("bronze", rows))
+    else:
+        athletes = tb.read_file_index(spark, wh).select("athlete_id").distinct()
+        merge = stage_merge(spark, wh, run_id, new_sets(spark, wh, run_id, athletes, tb.read_control(spark, wh)))
+        clashes = _clashes(merge)
+        report = check_sets(spark, wh, run_id, merge.where("kind <> 'removed'").select(*BRONZE_COLUMNS), clashes)
+        publish_merge(publication, merge, clashes)
+    publication.commit()
+    _keep_report(wh, run_id, report)
+    return report
+
+
+def store_bronze(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> None:
+    """Replace stored bronze by the given rows."""
+    publication = Publication(spark, wh, wh.new_run_id())
+    publication.replace_table("bronze", rows)
+    publication.commit()
+
+
+def merge_into_layers(spark: SparkSession, wh: Warehouse, source: DataFrame) -> DataFrame:
+    """Merge set rows into stored bronze and bring gold in line; return the failed gold checks.
+
+    Athletes whose merge would replace one row by two keep their tables; other
+    failures are reported and withhold nothing. Marks do not move.
+    """
+    tb.complete_publications(spark, wh)
+    publication = Publication(spark, wh, wh.new_run_id())
+    merge = stage_merge(spark, wh, publication.run_id, source)
+    report = refresh_gold(spark, publication, publish_merge(publication, merge, _clashes(merge)))
+    publication.commit()
+    _keep_report(wh, publication.run_id, report)
     return report
 
 
@@ -270,10 +326,11 @@ def refresh(
 ) -> DataFrame:
     """One scheduled run over the landings in ``scope`` (default: every valid landing).
 
-    Steps, each safe to repeat: seed control rows; gate each athlete on its
-    newest export in scope; load raw once; stage bronze and gold for the
-    athletes with something new and check them; publish what passed; rebuild
-    gold; append the new marks last. When no athlete has anything new, the run
+    Steps, each safe to repeat: complete what a stopped run had begun to publish;
+    seed control rows; gate each athlete on its newest export in scope; load raw
+    once; stage and check the merged bronze of the athletes with something new;
+    stage gold for what changed; then publish bronze, gold and, last, the new
+    marks of the athletes that passed. When no athlete has anything new, the run
     ends after the gate and writes no layer. ``on_step`` is called with each step's
     name after it finishes.
 
@@ -282,6 +339,7 @@ def refresh(
     the run.
     """
     step = on_step or (lambda name: None)
+    tb.complete_publications(spark, wh)
     run_id = wh.new_run_id()
     run_ts = now_literal(clock)
     scope = area.valid if scope is None else scope
@@ -303,20 +361,20 @@ def refresh(
     step("load")
 
     loading = tb.stage(go.join(rejected, "athlete_id", "left_anti"), wh.staging(run_id, "loading"))
-    staged, report = stage_bronze(spark, wh, run_id, loading, control)
+    merge = stage_merge(spark, wh, run_id, new_sets(spark, wh, run_id, loading, control))
+    candidate = merge.where("kind <> 'removed'").join(loading, "athlete_id", "left_semi").select(*BRONZE_COLUMNS)
+    report = check_sets(spark, wh, run_id, candidate, _clashes(merge))
     failed = tb.stage(quality.failed_entities(report), wh.staging(run_id, "failed"))
-    tb.append(report.withColumn("run_id", F.lit(run_id)), wh.quality)
+    _keep_report(wh, run_id, report)
     step("check")
 
-    publish_bronze(spark, wh, staged, loading, failed)
-    step("bronze")
-
-    build_gold(spark, wh, run_id)
-    step("gold")
-
+    publication = Publication(spark, wh, run_id)
+    gold_report = refresh_gold(spark, publication, publish_merge(publication, merge, failed))
     passed = loading.join(failed, "athlete_id", "left_anti")
-    tb.append(ctl.advance_rows(gate.join(passed, "athlete_id", "left_semi"), run_ts), wh.control)
-    step("advance")
+    publication.append_control(ctl.advance_rows(gate.join(passed, "athlete_id", "left_semi"), run_ts))
+    steps = {"bronze": "bronze", GOLD_TABLES[-1]: "gold", "control": "advance"}
+    publication.commit(lambda table: table in steps and step(steps[table]))
+    _keep_report(wh, run_id, gold_report)
 
     return _outcomes(spark, wh, gate, rejected.unionByName(failed))
 

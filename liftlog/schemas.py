@@ -85,6 +85,21 @@ CONTROL_SCHEMA = T.StructType(
 )
 CONTROL_COLUMNS = [f.name for f in CONTROL_SCHEMA.fields]
 
+# One row per loaded file version: its identity, its records and the time span of its workouts.
+FILE_INDEX_SCHEMA = T.StructType(
+    [
+        T.StructField("landing_id", T.LongType()),
+        T.StructField("athlete_id", T.LongType()),
+        T.StructField("dt", T.DateType()),
+        T.StructField("file_path", T.StringType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
+        T.StructField("file_size", T.LongType()),
+        T.StructField("n_records", T.LongType()),
+        T.StructField("first_end_time", T.TimestampNTZType()),
+        T.StructField("last_end_time", T.TimestampNTZType()),
+    ]
+)
+
 SESSION_VOLUME_COLUMNS = [
     "athlete_id",
     "session_start_time",
@@ -107,6 +122,23 @@ WEEKLY_TOTALS_COLUMNS = [
 ]
 PERSONAL_RECORDS_COLUMNS = ["athlete_id", "exercise_title", "pr_weight_lbs", "pr_reps", "achieved_at"]
 
+_GOLD_TYPES = {
+    "athlete_id": T.LongType(),
+    "title": T.StringType(),
+    "exercise_title": T.StringType(),
+    "num_workouts": T.LongType(),
+    "total_sets": T.LongType(),
+    "total_cardio_distance_miles": T.DoubleType(),
+} | {c: T.TimestampNTZType() for c in ("session_start_time", "session_end_time", "week_start", "achieved_at")}
+GOLD_SCHEMAS = {
+    name: T.StructType([T.StructField(c, _GOLD_TYPES.get(c, WHOLE)) for c in columns])
+    for name, columns in [
+        ("session_volume", SESSION_VOLUME_COLUMNS),
+        ("weekly_totals", WEEKLY_TOTALS_COLUMNS),
+        ("personal_records", PERSONAL_RECORDS_COLUMNS),
+    ]
+}
+
 # This project's pipeline name in the control table; names compare exactly.
 PIPELINE_NAME = "workouts"
 # The mark a fresh control row starts from.

@@ -1,25 +1,33 @@
-"""Stored layer tables on Parquet: read, append, and publish through a staging copy.
+"""Stored layer tables on Parquet: reading, staging, and publishing that survives a stop.
 
 Overwriting a path that the same query reads deletes the input before it is
 read, so every replace is written to a staging folder first and published
-from there. Bronze is partitioned by the month of ``start_time``; a merge
-only rewrites the months it touched, with dynamic partition overwrite.
+from there. Bronze is partitioned by the month of ``start_time``, gold by
+month and by groups of athletes; a publication replaces only the partitions
+it names. Before the first table is touched, the publication is recorded in a
+journal. If a run stops half-way, the next one publishes the staged copy again.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from liftlog.functions.columns import month_start
-from liftlog.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, CONTROL_SCHEMA, RAW_SCHEMA
+from liftlog.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, CONTROL_SCHEMA, FILE_INDEX_SCHEMA, GOLD_SCHEMAS, RAW_SCHEMA
 
-# Partition column of stored bronze; not part of the bronze rows.
+# Partition columns of stored tables; not part of their rows.
 BRONZE_PARTITION = "start_month"
+ATHLETE_GROUP = "athlete_group"
+# Athletes with neighbouring ids share a folder of gold.
+ATHLETES_A_GROUP = 10_000
+
+_JOURNAL_SCHEMA = "run_id string, table_name string, mode string, recorded_at timestamp"
 
 
 class Warehouse:
@@ -33,6 +41,10 @@ class Warehouse:
     def raw(self) -> str:
         return f"{self.root}/raw/exports"
 
+    @property
+    def file_index(self) -> str:
+        return f"{self.root}/raw/file_index"
+
     @property
     def bronze(self) -> str:
         return f"{self.root}/bronze/sets"
@@ -44,6 +56,10 @@ class Warehouse:
     def control(self) -> str:
         return f"{self.root}/control/pipeline_marks"
 
+    @property
+    def journal(self) -> str:
+        return f"{self.root}/control/publications"
+
     @property
     def quality(self) -> str:
         return f"{self.root}/quality/check_failures"
@@ -52,6 +68,10 @@ class Warehouse:
     def quarantine(self) -> str:
         return f"{self.root}/quality/quarantine"
 
+    @property
+    def removed_sets(self) -> str:
+        return f"{self.root}/quality/removed_sets"
+
     def staging(self, run_id: str, name: str) -> str:
         return f"{self.root}/_staging/{run_id}/{name}"
 
@@ -59,7 +79,7 @@ class Warehouse:
         return uuid.uuid4().hex
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a stored table; a table not written yet reads as empty with ``schema``."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -85,49 +105,187 @@ def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def publish(staged: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
+def publish(staged: DataFrame, path: str, partition_by: list[str], dynamic: bool = False) -> None:
     """Replace ``path`` with a staged table; with ``dynamic`` only the partitions present."""
-    w = staged.write.mode("overwrite")
+    writer = staged.write.mode("overwrite").partitionBy(*partition_by)
     if dynamic:
-        w = w.option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
 
 def read_raw(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_or_empty(spark, wh.raw, RAW_SCHEMA)
 
 
-STORED_BRONZE_SCHEMA = T.StructType(list(BRONZE_SCHEMA.fields) + [T.StructField(BRONZE_PARTITION, T.DateType())])
+def read_file_index(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    return read_or_empty(spark, wh.file_index, FILE_INDEX_SCHEMA)
+
+
+def read_control(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    return read_or_empty(spark, wh.control, CONTROL_SCHEMA)
+
+
+def _partitions(name: str) -> dict[str, Column]:
+    """The partition columns of a stored table and how they follow from its rows."""
+    group = F.floor(F.col("athlete_id") / ATHLETES_A_GROUP).cast("bigint")
+    return {
+        "bronze": {BRONZE_PARTITION: month_start("start_time")},
+        "session_volume": {ATHLETE_GROUP: group, BRONZE_PARTITION: month_start("session_start_time")},
+        "weekly_totals": {ATHLETE_GROUP: group, BRONZE_PARTITION: month_start("week_start")},
+        "personal_records": {ATHLETE_GROUP: group},
+    }[name]
+
+
+def partition_columns(name: str) -> list[str]:
+    return list(_partitions(name))
+
+
+def with_partitions(df: DataFrame, name: str) -> DataFrame:
+    """Rows of the table ``name`` with their partition columns."""
+    return df.withColumns(_partitions(name))
+
+
+def _stored_schema(name: str) -> T.StructType:
+    types = {BRONZE_PARTITION: T.DateType(), ATHLETE_GROUP: T.LongType()}
+    own = BRONZE_SCHEMA if name == "bronze" else GOLD_SCHEMAS[name]
+    return T.StructType([*own.fields, *(T.StructField(c, types[c]) for c in partition_columns(name))])
+
+
+def _path(wh: Warehouse, name: str) -> str:
+    return wh.bronze if name == "bronze" else wh.gold(name)
+
+
+def read_stored(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
+    """Bronze or a gold table with its partition columns, without the marks of emptied partitions."""
+    return read_or_empty(spark, _path(wh, name), _stored_schema(name)).where("athlete_id IS NOT NULL")
 
 
 def read_bronze(spark: SparkSession, wh: Warehouse, with_partition: bool = False) -> DataFrame:
-    df = read_or_empty(spark, wh.bronze, STORED_BRONZE_SCHEMA)
+    df = read_stored(spark, wh, "bronze")
     return df if with_partition else df.select(*BRONZE_COLUMNS)
 
 
-def clustered(df: DataFrame, partition: str, *within: str) -> DataFrame:
+def read_gold(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
+    return read_stored(spark, wh, name).drop(*partition_columns(name))
+
+
+def same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """A join condition under which NULL equals NULL."""
+    return reduce(Column.__and__, [left[c].eqNullSafe(right[c]) for c in columns])
+
+
+def in_partitions(df: DataFrame, parts: DataFrame) -> DataFrame:
+    """Rows of a stored table in the partitions listed in ``parts`` (all of its partition columns).
+
+    Months are few, so they reach the scan as a filter and other months' files are not read.
+    """
+    columns = parts.columns
+    if BRONZE_PARTITION in columns:
+        months = [r[0] for r in parts.select(BRONZE_PARTITION).distinct().collect()]
+        known = F.col(BRONZE_PARTITION).isin([m for m in months if m is not None])
+        df = df.where(known | F.col(BRONZE_PARTITION).isNull() if None in months else known)
+    return df.join(parts, same(df, parts, columns), "left_semi")
+
+
+def clustered(df: DataFrame, partition: str | list[str], *within: str) -> DataFrame:
     """Lay rows out for a write partitioned by ``partition``.
 
     Rebalancing brings the rows of a folder together and lets the planner size
     the tasks by their data: small folders share a task, and a heavy one (every
     weekly export landing on the same Sunday) is split.
     """
-    return df.hint("rebalance", partition).sortWithinPartitions(partition, "athlete_id", *within)
-
+    columns = [partition] if isinstance(partition, str) else partition
+    return df.hint("rebalance", *columns).sortWithinPartitions(*columns, "athlete_id", *within)
 
-def bronze_for_storage(df: DataFrame) -> DataFrame:
-    """Bronze rows with their month partition, clustered by athlete inside each month."""
-    return clustered(df.select(*BRONZE_COLUMNS).withColumn(BRONZE_PARTITION, month_start("start_time")), BRONZE_PARTITION, "start_time")
 
+class Publication:
+    """Tables staged by one run, published together.
 
-def read_control(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return read_or_empty(spark, wh.control, CONTROL_SCHEMA)
-
+    Tables are added with their new rows, then :meth:`commit` records them in the
+    journal and replaces them one after the other. From the record on, the
+    publication is completed even if the run stops; before it, nothing changes.
+    """
 
-def overwrite_table(df: DataFrame, wh: Warehouse, run_id: str, name: str, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Stage ``df``, then replace the table at ``path`` with the staged copy; return the staged copy."""
-    staged = stage(df, wh.staging(run_id, name), partition_by)
-    publish(staged, path, partition_by)
-    return staged
+    def __init__(self, spark: SparkSession, wh: Warehouse, run_id: str):
+        self.spark, self.wh, self.run_id = spark, wh, run_id
+        self.tables: list[tuple[str, str]] = []
+
+    def _staged(self, name: str) -> str:
+        return self.wh.staging(self.run_id, f"publish/{name}")
+
+    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Stage all rows of a table; return them read back."""
+        return self._add(name, "table", with_partitions(rows, name))
+
+    def replace_partitions(self, name: str, rows: DataFrame, parts: DataFrame) -> DataFrame:
+        """Stage the rows of the partitions ``parts``; return them read back.
+
+        A partition left without rows gets one row without an athlete, since
+        overwriting replaces only partitions that are written. Reads skip it.
+        """
+        rows = with_partitions(rows, name)
+        columns = partition_columns(name)
+        held = rows.select(*columns).distinct()
+        emptied = parts.join(held, same(parts, held, columns), "left_anti")
+        empty_rows = emptied.select(*[F.col(c) if c in columns else F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns])
+        return self._add(name, "partitions", rows.unionByName(empty_rows))
+
+    def append_control(self, rows: DataFrame) -> None:
+        """Stage rows for the control table, which is published last."""
+        stage(rows, self._staged("control"))
+        self.tables.append(("control", "append"))
+
+    def _add(self, name: str, mode: str, rows: DataFrame) -> DataFrame:
+        columns = partition_columns(name)
+        within = ["start_time"] if name == "bronze" else []
+        rows = clustered(rows.select(*_stored_schema(name).names), columns, *within)
+        stage(rows, self._staged(name), columns)
+        self.tables.append((name, mode))
+        return self.staged_rows(name)
+
+    def staged_rows(self, name: str) -> DataFrame:
+        return self.spark.read.schema(_stored_schema(name)).parquet(self._staged(name)).where("athlete_id IS NOT NULL")
+
+    def record(self) -> None:
+        rows = [(self.run_id, name, mode) for name, mode in self.tables]
+        journal = self.spark.createDataFrame(rows, "run_id string, table_name string, mode string")
+        append(journal.withColumn("recorded_at", F.current_timestamp()).coalesce(1), self.wh.journal)
+
+    def publish(self, name: str, mode: str) -> None:
+        """Replace or extend one table; doing it again changes nothing."""
+        if mode == "append":
+            rows, done = self.spark.read.schema(CONTROL_SCHEMA).parquet(self._staged(name)), read_control(self.spark, self.wh)
+            append(rows.join(done, same(rows, done, rows.columns), "left_anti"), self.wh.control)
+            return
+        rows = self.spark.read.schema(_stored_schema(name)).parquet(self._staged(name))
+        columns = partition_columns(name)
+        publish(clustered(rows, columns), _path(self.wh, name), columns, dynamic=mode == "partitions")
+
+    def finish(self) -> None:
+        done = self.spark.createDataFrame([(self.run_id, None, "done")], "run_id string, table_name string, mode string")
+        append(done.withColumn("recorded_at", F.current_timestamp()), self.wh.journal)
+
+    def commit(self, on_table=lambda name: None) -> None:
+        self.record()
+        for name, mode in self.tables:
+            self.publish(name, mode)
+            on_table(name)
+        self.finish()
+
+
+def complete_publications(spark: SparkSession, wh: Warehouse) -> list[str]:
+    """Publish again what earlier runs recorded but did not finish, oldest first; return their run ids.
+
+    One run writes to a warehouse at a time, so an open record is that of a stopped run.
+    """
+    journal = read_or_empty(spark, wh.journal, _JOURNAL_SCHEMA)
+    finished = journal.where("mode = 'done'").select("run_id")
+    open_runs = journal.join(finished, "run_id", "left_anti").groupBy("run_id")
+    rows = open_runs.agg(F.min("recorded_at").alias("at"), F.collect_set("table_name").alias("names"), F.map_from_entries(F.collect_set(F.struct("table_name", "mode"))).alias("modes"))
+    runs = rows.orderBy("at").collect()
+    for run in runs:
+        publication = Publication(spark, wh, run.run_id)
+        for name in sorted(run.names, key=lambda n: n == "control"):
+            publication.publish(name, run.modes[name])
+        publication.finish()
+    return [run.run_id for run in runs]

@@ -54,18 +54,18 @@ def test_rounded_weight_and_key(run):
 
 def test_gold_tables(run):
     spark, wh, _, _, _, _ = run
-    sessions = sorted(tuple(r)[1:] for r in spark.read.parquet(wh.gold("session_volume")).collect())
+    sessions = sorted(tuple(r)[1:] for r in tb.read_gold(spark, wh, "session_volume").collect())
     assert sessions == [
         (dt.datetime(2025, 12, 29, 18, 0), dt.datetime(2025, 12, 29, 19, 5), "Push 💪", 3, Decimal(1640), Decimal(15), Decimal(600), 2.5),
         (dt.datetime(2026, 1, 4, 23, 30), dt.datetime(2026, 1, 5, 0, 15), "Ride", 1, None, None, Decimal(2700), 10.25),
         (dt.datetime(2026, 1, 12, 12, 0), dt.datetime(2026, 1, 12, 13, 0), "Pull", 4, Decimal(2604), Decimal(35), None, None),
     ]
-    weeks = sorted(tuple(r)[1:] for r in spark.read.parquet(wh.gold("weekly_totals")).collect())
+    weeks = sorted(tuple(r)[1:] for r in tb.read_gold(spark, wh, "weekly_totals").collect())
     assert weeks == [
         (dt.datetime(2025, 12, 29), 2, Decimal(1640), 4, Decimal(3300), 12.75),
         (dt.datetime(2026, 1, 12), 1, Decimal(2604), 4, None, None),
     ]
-    prs = sorted(tuple(r)[1:] for r in spark.read.parquet(wh.gold("personal_records")).collect())
+    prs = sorted(tuple(r)[1:] for r in tb.read_gold(spark, wh, "personal_records").collect())
     assert prs == [
         ("Bench Press", Decimal(138), Decimal(5), dt.datetime(2025, 12, 29, 19, 5)),
         ("Row", Decimal(100), Decimal(9), dt.datetime(2026, 1, 12, 13, 0)),
