@@ -268,3 +268,37 @@ def monthly_volume_leaders(bronze: DataFrame, top: int = 100) -> DataFrame:
         .where(F.col("rank") <= top)
         .select("month", F.col("rank").cast("int").alias("rank"), "athlete_id", "volume_lbs")
     )
+
+
+def strength_standing(records: DataFrame) -> DataFrame:
+    """Per athlete and normalised exercise, how many athletes have a heavier record, counted from 1.
+
+    Athletes are counted per record weight first. Weights are few, so the running
+    sum over them is small however many athletes do an exercise.
+    """
+    known = records.where(F.col("exercise_title").isNotNull())
+    best = known.join(title_mapping(known), "exercise_title").groupBy("athlete_id", "normalized_title").agg(F.max("pr_weight_lbs").alias("pr_weight_lbs"))
+    heavier = Window.partitionBy("normalized_title").orderBy(F.desc("pr_weight_lbs")).rowsBetween(Window.unboundedPreceding, -1)
+    per_weight = best.groupBy("normalized_title", "pr_weight_lbs").agg(F.count("*").alias("n"))
+    ranks = per_weight.select(
+        "normalized_title",
+        "pr_weight_lbs",
+        (F.coalesce(F.sum("n").over(heavier), F.lit(0)) + 1).alias("standing"),
+        F.sum("n").over(Window.partitionBy("normalized_title")).alias("n_athletes"),
+    )
+    return best.join(ranks, ["normalized_title", "pr_weight_lbs"]).select("athlete_id", "normalized_title", "pr_weight_lbs", "standing", "n_athletes")
+
+
+def training_load(sessions: DataFrame) -> DataFrame:
+    """Per athlete and training day, the volume of the last 7 and 28 calendar days, and the ratio of their weekly means.
+
+    Days without a workout add nothing but count as days. The ratio is NULL when
+    nothing was lifted in 28 days.
+    """
+    lifted = sessions.where("session_start_time IS NOT NULL AND total_volume_lbs IS NOT NULL")
+    days = lifted.groupBy("athlete_id", F.col("session_start_time").cast("date").alias("day")).agg(F.sum("total_volume_lbs").alias("volume"))
+    by_day = Window.partitionBy("athlete_id").orderBy(F.unix_date("day"))
+    volume = lambda n: F.sum("volume").over(by_day.rangeBetween(1 - n, 0)).cast(WHOLE)
+    loads = days.select("athlete_id", "day", volume(7).alias("volume_7d"), volume(28).alias("volume_28d"))
+    ratio = F.col("volume_7d").cast("double") / (F.nullif(F.col("volume_28d"), F.lit(0)).cast("double") / 4)
+    return loads.withColumn("load_ratio", ratio)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from liftlog.config import new_run_root
 from liftlog.operators import approx, control as ctl, marts, quality, sets
-from liftlog.operators.models import classify_exercise_kind, flag_unit_outliers, forecast_weekly_volume
+from liftlog.operators.models import classify_exercise_kind, flag_unit_outliers, forecast_weekly_volume, suggest_next_weight
+from liftlog.plans import maintenance
 from liftlog.plans import pipeline as pl
 from liftlog.schemas import BRONZE_COLUMNS, CONTROL_COLUMNS, GOLD_SCHEMAS, TYPED_COLUMNS
 from liftlog.sources import landing as ld
@@ -401,6 +402,19 @@ def flag_unit_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flag_unit_outliers(full_bronze(landing_area(spark, tables_dir)))
 
 
+def strength_standing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.strength_standing(marts.personal_records(full_bronze(landing_area(spark, tables_dir))))
+
+
+def training_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.training_load(_sessions(landing_area(spark, tables_dir)))
+
+
+def suggest_next_weight_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "next-weight")
+    return suggest_next_weight(tb.stage(full_bronze(landing_area(spark, tables_dir)), wh.staging("weights", "bronze")))
+
+
 # Runs ---------------------------------------------------------------------------
 
 
@@ -439,3 +453,36 @@ def bronze_difference(incremental: DataFrame, full: DataFrame) -> DataFrame:
     per_row = both.groupBy(*BRONZE_COLUMNS).agg((F.sum("_a") - F.sum("_b")).alias("_d")).where(F.col("_d") != 0)
     side = F.when(F.col("_d") > 0, F.lit("only_incremental")).otherwise(F.lit("only_full"))
     return per_row.groupBy("athlete_id", "set_pk", side.alias("side")).agg(F.sum(F.abs("_d")).cast("bigint").alias("n"))
+
+
+# Upkeep -------------------------------------------------------------------------
+
+
+def loaded_file_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index of all loaded exports, and whether the next run has to read them."""
+    area = landing_area(spark, tables_dir)
+    wh = _warehouse(spark, "index")
+    pl.load_raw(spark, wh, area, area.valid, pl.now_literal(), reject="file")
+    marks = weekly_refresh_run_job(spark, tables_dir).select("athlete_id", "last_watermark_ts")
+    past = F.coalesce(F.col("last_end_time") > F.col("last_watermark_ts"), F.lit(False))
+    return tb.read_file_index(spark, wh).join(marks, "athlete_id", "left").select(
+        "landing_id", "athlete_id", "n_records", "first_end_time", "last_end_time", past.alias("past_mark")
+    )
+
+
+def apply_source_deletions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full-refresh bronze and gold without the sets that athletes deleted in their app."""
+    area = landing_area(spark, tables_dir)
+    wh = _warehouse(spark, "deletions", tables_dir)
+    pl.store_bronze(spark, wh, full_bronze(area))
+    pl.build_gold(spark, wh)
+    maintenance.apply_source_deletions(spark, wh, area)
+    return tb.read_bronze(spark, wh)
+
+
+def recover_blocked_athletes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the weekly refresh, then load the athletes that it left out."""
+    area = landing_area(spark, tables_dir)
+    wh = _warehouse(spark, "recovery", tables_dir)
+    outcomes = tb.stage(pl.refresh(spark, wh, area), wh.staging("recovery", "outcomes"))
+    return maintenance.recover_athletes(spark, wh, area, outcomes.where("outcome = 'failed'"), pl.now_literal())

@@ -26,7 +26,8 @@ from liftlog.operators import marts, quality
 from liftlog.operators.sets import bronze_rows, dedupe_snapshots, typed_sets
 from liftlog.schemas import BRONZE_COLUMNS, FILE_INDEX_SCHEMA, RAW_SCHEMA
 from liftlog.sources import tables as tb
-from liftlog.sources.landing import export_rows, ragged_files, valid_exports
+from liftlog.sources.folders import read_landing_folder
+from liftlog.sources.landing import export_rows, is_valid_export, plain_path, ragged_files, valid_exports
 from liftlog.sources.tables import ATHLETE_GROUP, BRONZE_PARTITION, Publication, Warehouse
 
 # Identity of one file version: a replaced object is a new version.
@@ -86,7 +87,7 @@ def load_raw(
     run_id = wh.new_run_id()
     todo = files.join(tb.read_file_index(spark, wh), FILE_IDENTITY, "left_anti")
     todo = tb.stage(todo.select("landing_id", "athlete_id", "dt", *FILE_IDENTITY), wh.staging(run_id, "to_load"))
-    dates = F.col("dt").isin(_distinct_values(todo, "dt"))
+    dates = tb.among("dt", _distinct_values(todo, "dt"))
     appended = tb.stage(tb.read_raw(spark, wh).where(dates).select("landing_id").distinct(), wh.staging(run_id, "appended"))
     fresh = todo.join(appended, "landing_id", "left_anti")
     bad = ragged_files(fresh, area.records)
@@ -103,6 +104,24 @@ def load_raw(
     return bad.select("athlete_id").distinct()
 
 
+def load_export_folder(spark: SparkSession, wh: Warehouse, root: str, loaded_at: Column) -> DataFrame:
+    """Load the CSV exports below ``root`` into raw; return the files rejected for a ragged record.
+
+    A file is an export if its path below ``root`` matches the export pattern. Its
+    athlete and date come from that path, and are NULL where it has none that can
+    be read. Raw keeps paths relative to ``root``. Files loaded before are
+    skipped, and one replaced since is loaded again.
+    """
+    run_id = wh.new_run_id()
+    landed, records = read_landing_folder(spark, root, wh.staging(run_id, "records"), athlete_id=None)
+    base = plain_path(F.lit(root.rstrip("/") + "/"))
+    landed = landed.withColumn("file_path", F.substring("file_path", F.length(base) + 1, F.length("file_path")))
+    landed = tb.stage(landed.where(is_valid_export(F.col("file_path"))), wh.staging(run_id, "landed"))
+    rejected = tb.stage(ragged_files(landed, records).join(landed.select("landing_id", "file_path"), "landing_id"), wh.staging(run_id, "ragged"))
+    load_raw(spark, wh, LandingArea(landed, records), landed, loaded_at, reject="file")
+    return rejected
+
+
 def new_sets(spark: SparkSession, wh: Warehouse, run_id: str, athletes: DataFrame, control: DataFrame) -> DataFrame:
     """Stage the set rows that a run brings into bronze.
 
@@ -114,7 +133,7 @@ def new_sets(spark: SparkSession, wh: Warehouse, run_id: str, athletes: DataFram
     index = ctl.with_mark(tb.read_file_index(spark, wh).join(athletes, "athlete_id", "left_semi"), control)
     index = index.join(built, "athlete_id", "left").where("built IS NULL OR last_end_time > mark")
     files = tb.stage(index.select("landing_id", "dt", "built", "mark"), wh.staging(run_id, "files"))
-    raw = tb.read_raw(spark, wh).where(F.col("dt").isin(_distinct_values(files, "dt"))).join(files.drop("dt"), "landing_id")
+    raw = tb.read_raw(spark, wh).where(tb.among("dt", _distinct_values(files, "dt"))).join(files.drop("dt"), "landing_id")
     typed = typed_sets(raw, keep=("dt", "landed_at", "built", "mark")).where("built IS NULL OR end_time > mark")
     return tb.stage(bronze_rows(dedupe_snapshots(typed)), wh.staging(run_id, "new_sets"))
 
@@ -127,7 +146,7 @@ def stage_merge(spark: SparkSession, wh: Warehouse, run_id: str, source: DataFra
     marks removed rows that two source rows would replace; their athlete's merge
     must fail.
     """
-    source = tb.with_partitions(source.select(*BRONZE_COLUMNS), "bronze")
+    source = tb.with_partitions(source.select(*BRONZE_COLUMNS), wh, "bronze")
     target = tb.in_partitions(tb.read_bronze(spark, wh, with_partition=True), source.select(BRONZE_PARTITION).distinct())
     keys = source.where("set_pk IS NOT NULL").groupBy("athlete_id", "set_pk").agg(F.count("*").alias("n"))
     matched = target.join(keys, ["athlete_id", "set_pk"], "left")
@@ -190,7 +209,7 @@ def refresh_gold(spark: SparkSession, publication: Publication, changes: DataFra
     """
     wh = publication.wh
     bronze = publication.staged_rows("bronze")
-    parts_of = lambda keys, name: tb.with_partitions(keys, name).select(*tb.partition_columns(name)).distinct()
+    parts_of = lambda keys, name: tb.with_partitions(keys, wh, name).select(*tb.partition_columns(name)).distinct()
     stored = {name: tb.read_stored(spark, wh, name) for name in GOLD_TABLES}
 
     starts = changes.select("athlete_id", F.col("start_time").alias("session_start_time"))
@@ -231,7 +250,8 @@ def refresh_gold(spark: SparkSession, publication: Publication, changes: DataFra
     return tb.stage(quality.run_checks(rebuilt, quality.GOLD_CHECKS), wh.staging(publication.run_id, "gold_checks"))
 
 
-def _keep_report(wh: Warehouse, run_id: str, report: DataFrame) -> None:
+def keep_report(wh: Warehouse, run_id: str, report: DataFrame) -> None:
+    """Add a run's check failures to the quality table."""
     tb.append(report.withColumn("run_id", F.lit(run_id)), wh.quality)
 
 
@@ -264,7 +284,7 @@ def build_gold(
     checks = [c for c in quality.GOLD_CHECKS if c[0] in staged]
     report = tb.stage(quality.run_checks(staged, checks), wh.staging(run_id, "gold_checks"))
     publication.commit()
-    _keep_report(wh, run_id, report)
+    keep_report(wh, run_id, report)
     return report
 
 
@@ -290,7 +310,7 @@ def build_bronze(spark: SparkSession, wh: Warehouse, full_refresh: bool = False,
         report = check_sets(spark, wh, run_id, merge.where("kind <> 'removed'").select(*BRONZE_COLUMNS), clashes)
         publish_merge(publication, merge, clashes)
     publication.commit()
-    _keep_report(wh, run_id, report)
+    keep_report(wh, run_id, report)
     return report
 
 
@@ -312,7 +332,7 @@ def merge_into_layers(spark: SparkSession, wh: Warehouse, source: DataFrame) ->
     merge = stage_merge(spark, wh, publication.run_id, source)
     report = refresh_gold(spark, publication, publish_merge(publication, merge, _clashes(merge)))
     publication.commit()
-    _keep_report(wh, publication.run_id, report)
+    keep_report(wh, publication.run_id, report)
     return report
 
 
@@ -365,16 +385,16 @@ def refresh(
     candidate = merge.where("kind <> 'removed'").join(loading, "athlete_id", "left_semi").select(*BRONZE_COLUMNS)
     report = check_sets(spark, wh, run_id, candidate, _clashes(merge))
     failed = tb.stage(quality.failed_entities(report), wh.staging(run_id, "failed"))
-    _keep_report(wh, run_id, report)
+    keep_report(wh, run_id, report)
     step("check")
 
     publication = Publication(spark, wh, run_id)
     gold_report = refresh_gold(spark, publication, publish_merge(publication, merge, failed))
     passed = loading.join(failed, "athlete_id", "left_anti")
-    publication.append_control(ctl.advance_rows(gate.join(passed, "athlete_id", "left_semi"), run_ts))
+    publication.append("control", ctl.advance_rows(gate.join(passed, "athlete_id", "left_semi"), run_ts))
     steps = {"bronze": "bronze", GOLD_TABLES[-1]: "gold", "control": "advance"}
     publication.commit(lambda table: table in steps and step(steps[table]))
-    _keep_report(wh, run_id, gold_report)
+    keep_report(wh, run_id, gold_report)
 
     return _outcomes(spark, wh, gate, rejected.unionByName(failed))
 

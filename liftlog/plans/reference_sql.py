@@ -334,7 +334,21 @@ SELECT * FROM target t WHERE athlete_id IN (SELECT athlete_id FROM conflict)
 UNION ALL
 SELECT * FROM source WHERE athlete_id NOT IN (SELECT athlete_id FROM conflict)"""
 
+TRAINING_LOAD_SQL = _with(*WITH_BRONZE, SESSIONS_CTE) + """
+, days AS (
+  SELECT athlete_id, CAST(session_start_time AS DATE) AS day, sum(total_volume_lbs) AS volume
+  FROM sessions WHERE session_start_time IS NOT NULL AND total_volume_lbs IS NOT NULL GROUP BY ALL
+), loads AS (
+  SELECT d.athlete_id, d.day,
+    CAST(sum(e.volume) FILTER (WHERE e.day > d.day - 7) AS DECIMAL(38,0)) AS volume_7d,
+    CAST(sum(e.volume) AS DECIMAL(38,0)) AS volume_28d
+  FROM days d JOIN days e ON e.athlete_id = d.athlete_id AND e.day <= d.day AND e.day > d.day - 28
+  GROUP BY d.athlete_id, d.day
+)
+SELECT *, CAST(volume_7d AS DOUBLE) / (CAST(nullif(volume_28d, 0) AS DOUBLE) / 4) AS load_ratio FROM loads"""
+
 REFERENCE_SQL = {
+    "training_load": TRAINING_LOAD_SQL,
     "list_landed_files": LIST_LANDED_FILES_SQL,
     "reject_ragged_files": REJECT_RAGGED_FILES_SQL,
     "header_mismatch_files": HEADER_MISMATCH_FILES_SQL,

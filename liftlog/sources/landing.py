@@ -8,6 +8,8 @@ CSV record (``landing_id, record_no, n_fields`` and the fourteen texts).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,6 +139,24 @@ def land_snapshot(exports: DataFrame, root: str, landings: DataFrame | None = No
     )
 
 
+def land_export(exports: DataFrame, root: str, athletes: DataFrame | None = None, day: dt.date | None = None) -> str:
+    """Land exports that were downloaded by hand under ``day``, today by default; return the folder.
+
+    ``exports`` has an ``athlete_id`` and the fourteen texts, one row a record.
+    ``athletes`` lists whose exports these are, which matters for exports without
+    records; by default they are those with records. Each one replaces what its
+    athlete landed on that day, and nothing else.
+    """
+    day = day or exports.sparkSession.sql("SELECT current_date()").first()[0]
+    athletes = (exports if athletes is None else athletes).select("athlete_id").distinct()
+    # One athlete's export at a time is numbered, in the order of its rows.
+    order = Window.partitionBy("athlete_id").orderBy(F.monotonically_increasing_id())
+    identity = {"landing_id": F.col("athlete_id"), "landed_at": F.lit(day).cast("timestamp_ntz"), "dt": F.lit(day)}
+    rows = exports.withColumn("record_no", F.row_number().over(order)).withColumns(identity)
+    land_snapshot(rows, root, athletes.withColumns(identity))
+    return root
+
+
 # CSV options that round-trip the exports: doubled quotes, embedded line
 # breaks, NULL as an unquoted empty field and '' as a quoted empty one.
 CSV_WRITE_OPTIONS = {

@@ -24,18 +24,22 @@ from liftlog.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, CONTROL_SCHEMA, FILE_
 # Partition columns of stored tables; not part of their rows.
 BRONZE_PARTITION = "start_month"
 ATHLETE_GROUP = "athlete_group"
-# Athletes with neighbouring ids share a folder of gold.
-ATHLETES_A_GROUP = 10_000
 
 _JOURNAL_SCHEMA = "run_id string, table_name string, mode string, recorded_at timestamp"
 
 
 class Warehouse:
-    """Paths of one deployment's layers under a shared root folder."""
+    """Paths of one deployment's layers under a shared root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Gold is split into ``athlete_groups`` folders by a hash of the athlete, so that
+    a change for few athletes rewrites few files. Large deployments take more; the
+    number has to stay the same until gold is built anew.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, athlete_groups: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.athlete_groups = athlete_groups
 
     @property
     def raw(self) -> str:
@@ -72,6 +76,10 @@ class Warehouse:
     def removed_sets(self) -> str:
         return f"{self.root}/quality/removed_sets"
 
+    @property
+    def set_aside(self) -> str:
+        return f"{self.root}/quality/set_aside"
+
     def staging(self, run_id: str, name: str) -> str:
         return f"{self.root}/_staging/{run_id}/{name}"
 
@@ -125,9 +133,9 @@ def read_control(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_or_empty(spark, wh.control, CONTROL_SCHEMA)
 
 
-def _partitions(name: str) -> dict[str, Column]:
+def _partitions(name: str, groups: int = 1) -> dict[str, Column]:
     """The partition columns of a stored table and how they follow from its rows."""
-    group = F.floor(F.col("athlete_id") / ATHLETES_A_GROUP).cast("bigint")
+    group = F.pmod(F.xxhash64("athlete_id"), F.lit(groups)).cast("bigint")
     return {
         "bronze": {BRONZE_PARTITION: month_start("start_time")},
         "session_volume": {ATHLETE_GROUP: group, BRONZE_PARTITION: month_start("session_start_time")},
@@ -140,9 +148,9 @@ def partition_columns(name: str) -> list[str]:
     return list(_partitions(name))
 
 
-def with_partitions(df: DataFrame, name: str) -> DataFrame:
+def with_partitions(df: DataFrame, wh: Warehouse, name: str) -> DataFrame:
     """Rows of the table ``name`` with their partition columns."""
-    return df.withColumns(_partitions(name))
+    return df.withColumns(_partitions(name, wh.athlete_groups))
 
 
 def _stored_schema(name: str) -> T.StructType:
@@ -174,6 +182,12 @@ def same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
     return reduce(Column.__and__, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
+def among(column: str, values: list) -> Column:
+    """Whether the column has one of these few values; a NULL among them matches NULL."""
+    known = F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(False))
+    return known | F.col(column).isNull() if None in values else known
+
+
 def in_partitions(df: DataFrame, parts: DataFrame) -> DataFrame:
     """Rows of a stored table in the partitions listed in ``parts`` (all of its partition columns).
 
@@ -181,9 +195,7 @@ def in_partitions(df: DataFrame, parts: DataFrame) -> DataFrame:
     """
     columns = parts.columns
     if BRONZE_PARTITION in columns:
-        months = [r[0] for r in parts.select(BRONZE_PARTITION).distinct().collect()]
-        known = F.col(BRONZE_PARTITION).isin([m for m in months if m is not None])
-        df = df.where(known | F.col(BRONZE_PARTITION).isNull() if None in months else known)
+        df = df.where(among(BRONZE_PARTITION, [r[0] for r in parts.select(BRONZE_PARTITION).distinct().collect()]))
     return df.join(parts, same(df, parts, columns), "left_semi")
 
 
@@ -215,7 +227,7 @@ class Publication:
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Stage all rows of a table; return them read back."""
-        return self._add(name, "table", with_partitions(rows, name))
+        return self._add(name, "table", with_partitions(rows, self.wh, name))
 
     def replace_partitions(self, name: str, rows: DataFrame, parts: DataFrame) -> DataFrame:
         """Stage the rows of the partitions ``parts``; return them read back.
@@ -223,17 +235,17 @@ class Publication:
         A partition left without rows gets one row without an athlete, since
         overwriting replaces only partitions that are written. Reads skip it.
         """
-        rows = with_partitions(rows, name)
+        rows = with_partitions(rows, self.wh, name)
         columns = partition_columns(name)
         held = rows.select(*columns).distinct()
         emptied = parts.join(held, same(parts, held, columns), "left_anti")
         empty_rows = emptied.select(*[F.col(c) if c in columns else F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns])
         return self._add(name, "partitions", rows.unionByName(empty_rows))
 
-    def append_control(self, rows: DataFrame) -> None:
-        """Stage rows for the control table, which is published last."""
-        stage(rows, self._staged("control"))
-        self.tables.append(("control", "append"))
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Stage rows to be added to the table ``control``, ``removed_sets`` or ``set_aside``."""
+        stage(rows, self._staged(name))
+        self.tables.append((name, "append"))
 
     def _add(self, name: str, mode: str, rows: DataFrame) -> DataFrame:
         columns = partition_columns(name)
@@ -254,8 +266,10 @@ class Publication:
     def publish(self, name: str, mode: str) -> None:
         """Replace or extend one table; doing it again changes nothing."""
         if mode == "append":
-            rows, done = self.spark.read.schema(CONTROL_SCHEMA).parquet(self._staged(name)), read_control(self.spark, self.wh)
-            append(rows.join(done, same(rows, done, rows.columns), "left_anti"), self.wh.control)
+            path = {"control": self.wh.control, "removed_sets": self.wh.removed_sets, "set_aside": self.wh.set_aside}[name]
+            rows = self.spark.read.parquet(self._staged(name))
+            done = read_or_empty(self.spark, path, rows.schema)
+            append(rows.join(done, same(rows, done, rows.columns), "left_anti"), path)
             return
         rows = self.spark.read.schema(_stored_schema(name)).parquet(self._staged(name))
         columns = partition_columns(name)

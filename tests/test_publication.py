@@ -78,7 +78,9 @@ def test_gold_follows_a_merge_and_untouched_files_stay(spark):
     touched = {("session_volume", "2025-01-01"), ("weekly_totals", "2025-01-01"), ("personal_records", None)}
     touched |= {(table, "__HIVE_DEFAULT_PARTITION__") for table in ("session_volume", "weekly_totals")}
     part = lambda f: (f.split("/gold/")[1].split("/")[0], f.split("start_month=")[1].split("/")[0] if "start_month=" in f else None)
-    assert kept == {f for f in before if "athlete_group=2/" in f or part(f) not in touched} != set()
+    groups = {r.athlete_id: r.athlete_group for r in tb.read_stored(spark, wh, "personal_records").collect()}
+    assert groups[1] != groups[20_001]
+    assert kept == {f for f in before if f"athlete_group={groups[20_001]}/" in f or part(f) not in touched} != set()
 
 
 def test_two_rows_for_one_key_leave_the_athlete_unchanged(spark):
