@@ -36,7 +36,7 @@ class Warehouse:
     number has to stay the same until gold is built anew.
     """
 
-    def __init__(self, spark: SparkSession, root: str, athlete_groups: int = 8):
+    def __init__(self, spark: SparkSession, root: str, athlete_groups: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
         self.athlete_groups = athlete_groups

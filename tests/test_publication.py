@@ -59,7 +59,7 @@ OLD = [
 
 
 def test_gold_follows_a_merge_and_untouched_files_stay(spark):
-    wh = tb.Warehouse(spark, new_run_root(spark, "merge"))
+    wh = tb.Warehouse(spark, new_run_root(spark, "merge"), athlete_groups=8)
     pl.store_bronze(spark, wh, _bronze(spark, OLD))
     pl.build_gold(spark, wh)
     _check_gold(spark, wh)
