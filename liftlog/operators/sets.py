@@ -64,22 +64,15 @@ def dedupe_snapshots(typed: DataFrame) -> DataFrame:
     full tie). All rows of that landing stay, so a key repeated inside one
     export stays repeated and is left for the unique check.
 
-    Keyed rows go through one window partitioned by the key. Each key has at
-    most one row per export, so no window partition grows with the data. The
-    NULL keys of an athlete form one group, which could be large; it is
-    resolved by a partial aggregate (newest landing holding a NULL key, one
-    row per athlete) and a join, never by putting the group in one task.
+    The newest landing of each key is found from the key columns alone, by a
+    partial aggregate, and joined back once. NULL keys of an athlete form one
+    group like any other key; no group is ever put in order.
     """
     order = F.struct("dt", "landed_at", "landing_id")
-    keyed = typed.where(F.col("set_pk").isNotNull())
-    newest = F.max(order).over(Window.partitionBy("athlete_id", "set_pk"))
-    kept = keyed.withColumn("_newest", newest).where(order == F.col("_newest")).drop("_newest")
-    unkeyed = typed.where(F.col("set_pk").isNull())
-    newest_unkeyed = unkeyed.groupBy("athlete_id").agg(F.max(order).alias("_newest"))
-    kept_unkeyed = (
-        unkeyed.join(newest_unkeyed, "athlete_id").where(order == F.col("_newest")).drop("_newest")
-    )
-    return kept.unionByName(kept_unkeyed)
+    newest = typed.groupBy("athlete_id", "set_pk").agg(F.max(order).alias("newest"))
+    newest = newest.select(F.col("athlete_id").alias("of_athlete"), F.col("set_pk").alias("of_key"), F.col("newest.landing_id").alias("of_landing"))
+    same = F.col("athlete_id").eqNullSafe(F.col("of_athlete")) & F.col("set_pk").eqNullSafe(F.col("of_key")) & (F.col("landing_id") == F.col("of_landing"))
+    return typed.join(newest, same, "left_semi")
 
 
 def bronze_rows(df: DataFrame) -> DataFrame:
