@@ -235,12 +235,16 @@ class Publication:
         A partition left without rows gets one row without an athlete, since
         overwriting replaces only partitions that are written. Reads skip it.
         """
-        rows = with_partitions(rows, self.wh, name)
+        staged = self._add(name, "partitions", with_partitions(rows, self.wh, name))
         columns = partition_columns(name)
-        held = rows.select(*columns).distinct()
-        emptied = parts.join(held, same(parts, held, columns), "left_anti")
-        empty_rows = emptied.select(*[F.col(c) if c in columns else F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns])
-        return self._add(name, "partitions", rows.unionByName(empty_rows))
+        held = staged.select(*columns).distinct()
+        emptied = parts.join(held, same(parts, held, columns), "left_anti").distinct()
+        fields = _stored_schema(name).fields
+        marks = emptied.select(*[F.col(f.name) if f.name in columns else F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+        if not marks.isEmpty():
+            append(marks, self._staged(name), columns)
+            staged = self.staged_rows(name)
+        return staged
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Stage rows to be added to the table ``control``, ``removed_sets`` or ``set_aside``."""
