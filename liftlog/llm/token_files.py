@@ -13,7 +13,6 @@ import os
 import zlib
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,10 +20,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from liftlog.config import new_run_root
-from liftlog.llm.pretokens import Lists, distinct_pieces, joined
-
-CHUNK_BYTES = 4 << 20
-KNOWN_WORDS = 300_000
+from liftlog.llm.tokens import encode_blocks, whole_blocks
+from liftlog.llm.work import saved, tidied
 
 FILE_OPTIONS = {
     "compression": "zstd",
@@ -36,38 +33,45 @@ FILE_OPTIONS = {
 }
 
 
-def _encode(tokenizer_json: str, end_id: int):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's number of ids, and how many stand before it in its part."""
+    start = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        counts = batch["tokens"].value_lengths().cast(pa.int64())
+        ends = pc.add(pc.cumulative_sum(counts), start)
+        columns = [batch["id"], batch["part"], pc.subtract(ends, counts), counts, batch["tokens"]]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "part", "start_in_part", "n_tokens", "tokens"])
+        start = ends[-1].as_py()
+
+
+@tidied
+def encode_with_end(documents: DataFrame, tokenizer_json: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Every whole text's ids and then ``end_id``, as a stored table of (id, tie, tokens).
+
+    Each distinct word of the corpus is encoded once. Texts are cut into words
+    once, and the blocks of words are kept until the ids are joined back.
+    ``tie`` orders the rows of a repeated id: it is their text, and null for others.
+    """
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    repeated = saved(texts.groupBy(F.col("id").alias("again")).count().where("count > 1").drop("count").withColumn("tied", F.lit(True)), "repeated-ids")
+    tie = F.when(F.col("tied"), F.col("text")).alias("tie")
+    texts = texts.join(repeated, F.col("id").eqNullSafe(F.col("again")), "left").select(F.struct("id", tie).alias("id"), "text")
+    ids = texts.schema["id"].dataType.simpleString()
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    def new_encoder():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
-        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.encode_special_tokens = True
-        known: dict[str, list[int]] = {}
-        start = 0
-        for batch in batches:
-            for chunk in distinct_pieces(batch["text"], CHUNK_BYTES):
-                if len(known) > KNOWN_WORDS:
-                    known.clear()
-                new = [w for w in chunk.words if w not in known]
-                known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-                # The end mark is one more word, appended to each document's.
-                words = Lists.of([*(known[w] for w in chunk.words), [end_id]])
-                codes, rows = _with_end(chunk.codes, chunk.rows, len(chunk.words))
-                tokens = joined(words, codes, rows)
-                counts = tokens.value_lengths().cast(pa.int64())
-                ends = pc.add(pc.cumulative_sum(counts), start)
-                n = chunk.last_row - chunk.first_row
-                part = batch["part"].slice(chunk.first_row, n)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"].slice(chunk.first_row, n), part, pc.subtract(ends, counts), counts, tokens],
-                    ["id", "part", "start_in_part", "n_tokens", "tokens"],
-                )
-                start = ends[-1].as_py()
-
-    return encode
-
-
-def _with_end(codes: np.ndarray, rows: np.ndarray, end_code: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.insert(codes, rows[1:], end_code), rows + np.arange(len(rows))
+        return lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    columns = f"block bigint, ids array<{ids}>, rows array<int>, codes binary, words array<string>"
+    blocks = saved(texts.mapInArrow(whole_blocks, columns), "word-blocks")
+    words = blocks.select("block", F.posexplode("words").alias("code", "word"))
+    encoded = encode_blocks(words, blocks.drop("words"), new_encoder)
+    return encoded.select("id.id", "id.tie", F.concat("tokens", F.array(F.lit(end_id))).alias("tokens"))
 
 
 def write_token_files(
@@ -76,14 +80,15 @@ def write_token_files(
     """Encode every whole text, append ``end_id`` and write the ids in ascending id order.
 
     ``tokenizer_json`` is the definition of a byte-level BPE tokenizer. Null and
-    empty texts have the end id alone. Null ids come first; rows with the same
-    id are ordered by text. An empty table gives files without rows.
+    empty texts have the end id alone, and a text of any length is encoded
+    whole. Null ids come first; rows with the same id are ordered by text.
+    An empty table gives files without rows. Other columns are not read.
     """
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    ordered = texts.repartitionByRange("id").sortWithinPartitions("id", "text").withColumn("part", F.spark_partition_id())
+    encoded = encode_with_end(documents, tokenizer_json, end_id, id_column, text_column)
+    ordered = encoded.repartitionByRange("id").sortWithinPartitions("id", "tie").drop("tie").withColumn("part", F.spark_partition_id())
     ids = documents.schema[id_column].dataType.simpleString()
-    encoded = ordered.mapInArrow(_encode(tokenizer_json, end_id), f"id {ids}, part int, start_in_part bigint, n_tokens bigint, tokens array<int>")
-    encoded.withColumnRenamed("id", id_column).write.options(**FILE_OPTIONS).parquet(path)
+    placed = ordered.mapInArrow(_placed, f"id {ids}, part int, start_in_part bigint, n_tokens bigint, tokens array<int>")
+    placed.withColumnRenamed("id", id_column).write.options(**FILE_OPTIONS).parquet(path)
 
 
 def read_token_index(spark: SparkSession, path: str) -> DataFrame:

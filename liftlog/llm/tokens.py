@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -66,12 +66,19 @@ def _vocabularies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays(columns, ["block", "code", "word"])
 
 
-def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row a block: the documents' ids, where each one's words start, and the packed word codes."""
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row a block: the documents' ids, where each one's words start, the packed word codes, and the words."""
     for key, ids, block in _blocks(batches):
         whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-        columns = [pa.array([key]), whole(ids), whole(pa.array(block.rows.astype(np.int32))), pa.array([_packed(block.codes)], pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["block", "ids", "rows", "codes"])
+        lists = [whole(ids), whole(pa.array(block.rows.astype(np.int32)))]
+        columns = [pa.array([key]), *lists, pa.array([_packed(block.codes)], pa.binary()), whole(pa.array(block.words, pa.string()))]
+        yield pa.RecordBatch.from_arrays(columns, ["block", "ids", "rows", "codes", "words"])
+
+
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks without their words."""
+    for batch in whole_blocks(batches):
+        yield batch.drop_columns(["words"])
 
 
 def _sent(waiting: list[tuple]) -> pa.RecordBatch:
@@ -90,17 +97,22 @@ def _sent(waiting: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["block", "codes", "counts", "ids"])
 
 
-def _encode_words(ranks):
+# Makes, inside a task, the function that gives each word of a list its ids.
+NewEncoder = Callable[[], Callable[[list[str]], list[list[int]]]]
+
+
+def _encode_words(new_encoder: NewEncoder):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A word is a match of the split pattern already, so all of it is one piece here.
-        encoding = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks.value, special_tokens={})
+        encode_all = new_encoder()
         last, waiting, n = {}, [], 0
         for batch in batches:
             if not batch.num_rows:
                 continue
             words = batch["word"].dictionary_encode()
             distinct = words.dictionary.to_pylist()
-            lists = [last.get(w) or encoding.encode_ordinary(w) for w in distinct]
+            # Words are sorted, so only the first can be one that the batch before ended with.
+            known = [last[w] for w in distinct[:1] if w in last]
+            lists = known + encode_all(distinct[len(known) :])
             last = dict(zip(distinct[-1:], lists[-1:]))
             tokens, which = Lists.of(lists), words.indices.to_numpy()
             ids = tokens.values[ranges(tokens.starts[which], tokens.counts[which])]
@@ -115,21 +127,16 @@ def _encode_words(ranks):
     return encode
 
 
-def encode_texts(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Encode every whole text without special tokens, as (id, tokens: array of ids).
+def encode_blocks(words: DataFrame, sequences: DataFrame, new_encoder: NewEncoder) -> DataFrame:
+    """Encode each distinct word once and put the documents together again, as (id, tokens).
 
-    ``ranks`` maps each token's bytes to its id and must hold all single bytes.
-    Null and empty texts give no tokens. Every input row gives one row, with
-    repeated and null ids as they are; an empty table gives none.
+    ``words`` are (block, code, word), the distinct words of each block;
+    ``sequences`` are the blocks' documents as codes of those words.
     """
-    ids = documents.schema[id_column].dataType.simpleString()
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
-    words = texts.mapInArrow(_vocabularies, "block bigint, code int, word string")
     encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(
-        _encode_words(shared), "block bigint, codes binary, counts binary, ids binary"
+        _encode_words(new_encoder), "block bigint, codes binary, counts binary, ids binary"
     )
-    sequences = texts.mapInArrow(_sequences, f"block bigint, ids array<{ids}>, rows array<int>, codes binary")
+    ids = sequences.schema["ids"].dataType.elementType.simpleString()
 
     def assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
         unpack = lambda name: np.concatenate([np.zeros(0, np.int64), *(_unpacked(x.as_py()) for x in words[name])])
@@ -143,8 +150,29 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], id_column: str =
         none = pa.table([pa.array([], blocks.schema.field("ids").type.value_type), pa.array([], pa.list_(pa.int32()))], ["id", "tokens"])
         return pa.concat_tables([none, *parts])
 
-    whole = sequences.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, f"id {ids}, tokens array<int>")
-    return whole.withColumnRenamed("id", id_column)
+    return sequences.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, f"id {ids}, tokens array<int>")
+
+
+def encode_texts(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Encode every whole text without special tokens, as (id, tokens: array of ids).
+
+    ``ranks`` maps each token's bytes to its id and must hold all single bytes.
+    Null and empty texts give no tokens, and a text of any length is encoded
+    whole. Every input row gives one row, with repeated and null ids as they
+    are; an empty table gives none. Other columns are not read.
+    """
+    ids = documents.schema[id_column].dataType.simpleString()
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+
+    def new_encoder():
+        # A word is a match of the split pattern already, so all of it is one piece here.
+        encoding = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=shared.value, special_tokens={})
+        return lambda words: [encoding.encode_ordinary(w) for w in words]
+
+    words = texts.mapInArrow(_vocabularies, "block bigint, code int, word string")
+    sequences = texts.mapInArrow(_sequences, f"block bigint, ids array<{ids}>, rows array<int>, codes binary")
+    return encode_blocks(words, sequences, new_encoder).withColumnRenamed("id", id_column)
 
 
 def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id") -> DataFrame:
