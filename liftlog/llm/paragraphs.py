@@ -29,7 +29,7 @@ from liftlog.llm.words import (
     split_words,
     text_bytes,
 )
-from liftlog.llm.work import saved
+from liftlog.llm.work import saved, tidied
 
 SHINGLE_WORDS = 5
 MIN_WORDS = 20
@@ -137,7 +137,8 @@ def _runs_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["id", "run", "word", "paragraph", "start_char", "end_char"])
 
 
-def _repeated_passages(texts: DataFrame) -> DataFrame:
+@tidied
+def repeated_passages(texts: DataFrame) -> DataFrame:
     """Passages of ``texts`` (id, text) that other ids hold word for word.
 
     Each run of words belongs to the smallest id that has it. A passage is a
@@ -164,34 +165,10 @@ def _repeated_passages(texts: DataFrame) -> DataFrame:
     return found.select("id", "paragraph", "start_char", "end_char", "n_words", F.xxhash64("owner", "from").alias("cluster_id"), (F.col("id") == F.col("owner")).alias("kept"))
 
 
-def _outside_lines(passages: DataFrame, lines: DataFrame) -> DataFrame:
-    """Leave out passages whose copies all lie in lines of one cluster, which tell the same."""
-    line = lines.select("id", F.col("start_char").alias("from"), F.col("end_char").alias("to"), F.col("cluster_id").alias("line"))
-    inside = (passages["id"] == line["id"]) & (F.col("from") <= F.col("start_char")) & (F.col("end_char") <= F.col("to"))
-    held = passages.join(line, inside, "left").groupBy("cluster_id").agg(
-        F.min("line").alias("least"), F.max("line").alias("most"), F.bool_or(F.col("line").isNull()).alias("free")
-    )
-    return passages.join(held.where("free OR least < most").select("cluster_id"), "cluster_id", "left_semi").select(*passages.columns)
-
-
-def repeated_paragraphs(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS, banding: Banding = BANDING
-) -> DataFrame:
-    """List every paragraph or passage that also occurs in another document.
-
-    A paragraph is a line with at least ``min_words`` words. Two are alike if
-    their sets of five-word shingles have a Jaccard similarity of 0.8 or more;
-    clusters are the components of that relation. A passage is shared word for
-    word, wherever its lines break: all of PASSAGE_WORDS words or more are
-    found, and some from RUN_WORDS on. It has a row of its own unless lines of
-    one cluster hold all its copies. Returns (id, paragraph, start_char,
-    end_char, n_words, cluster_id, kept), where positions are in characters,
-    ``paragraph`` is the number of the first line, and ``kept`` marks the one
-    copy to keep: the first in the smallest id. Repeats inside a single document are left alone. Null and
-    empty texts, rows with a null id and empty tables give no rows.
-    """
-    ids = documents.schema[id_column].dataType.simpleString()
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
+@tidied
+def repeated_lines(texts: DataFrame, min_words: int, banding: Banding) -> DataFrame:
+    """Lines of ``texts`` (id, text) that are alike to a line of another id, with their cluster."""
+    ids = texts.schema["id"].dataType.simpleString()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["id", "paragraph", "start_char", "end_char", "n_words", "size", "node", "registers"]
@@ -216,15 +193,44 @@ def repeated_paragraphs(
         sets = texts.join(wanted, "id", "left_semi").mapInArrow(full_sets, "node bigint, items binary")
         return sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
-    roots = linked_components(sketches, sets_of, banding)
+    roots = tidied(linked_components)(sketches, sets_of, banding)
     members = found.drop("registers", "size").join(roots, "node", "left").withColumn("cluster_id", F.coalesce("root", "node"))
     clusters = members.groupBy("cluster_id").agg(
         F.min(F.struct("id", "paragraph")).alias("first"), F.max("id").alias("last")
     ).where("first.id < last")
-    lines = members.join(clusters, "cluster_id").select(
+    return members.join(clusters, "cluster_id").select(
         "id", "paragraph", "start_char", "end_char", "n_words", "cluster_id", (F.struct("id", "paragraph") == F.col("first")).alias("kept")
     )
-    lines, passages = saved(lines, "lines"), saved(_repeated_passages(texts), "passages")
+
+
+def _outside_lines(passages: DataFrame, lines: DataFrame) -> DataFrame:
+    """Leave out passages whose copies all lie in lines of one cluster, which tell the same."""
+    line = lines.select("id", F.col("start_char").alias("from"), F.col("end_char").alias("to"), F.col("cluster_id").alias("line"))
+    inside = (passages["id"] == line["id"]) & (F.col("from") <= F.col("start_char")) & (F.col("end_char") <= F.col("to"))
+    held = passages.join(line, inside, "left").groupBy("cluster_id").agg(
+        F.min("line").alias("least"), F.max("line").alias("most"), F.bool_or(F.col("line").isNull()).alias("free")
+    )
+    return passages.join(held.where("free OR least < most").select("cluster_id"), "cluster_id", "left_semi").select(*passages.columns)
+
+
+def repeated_paragraphs(
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS, banding: Banding = BANDING
+) -> DataFrame:
+    """List every paragraph or passage that also occurs in another document.
+
+    A paragraph is a line with at least ``min_words`` words. Two are alike if
+    their sets of five-word shingles have a Jaccard similarity of 0.8 or more;
+    clusters are the components of that relation. A passage is shared word for
+    word, wherever its lines break: all of PASSAGE_WORDS words or more are
+    found, and some from RUN_WORDS on. It has a row of its own unless lines of
+    one cluster hold all its copies. Returns (id, paragraph, start_char,
+    end_char, n_words, cluster_id, kept), where positions are in characters,
+    ``paragraph`` is the number of the first line, and ``kept`` marks the one
+    copy to keep: the first in the smallest id. Repeats inside a single document are left alone. Null and
+    empty texts, rows with a null id and empty tables give no rows.
+    """
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
+    lines, passages = repeated_lines(texts, min_words, banding), repeated_passages(texts)
     return lines.unionByName(_outside_lines(passages, lines)).withColumnRenamed("id", id_column)
 
 
