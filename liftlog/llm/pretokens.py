@@ -33,7 +33,7 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 def _classes() -> np.ndarray:
     table = np.full(0x110000, OTHER, dtype=np.uint8)
     for low, high in ((0, 0xD800), (0xE000, 0x110000)):
-        text = "".join(map(chr, range(low, high)))
+        text = np.arange(low, high, dtype=np.uint32).tobytes().decode("utf-32-le")
         for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
             for run in regex.finditer(pattern, text):
                 table[low + run.start() : low + run.end()] = kind
@@ -90,7 +90,7 @@ def _chunk_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     shown = np.empty(len(distinct), dtype=np.int64)
     shown[codes[::-1]] = np.arange(len(codes))[::-1]
     words = [text[a:b] for a, b in zip(starts[shown].tolist(), ends[shown].tolist())]
-    return np.searchsorted(starts, texts), codes, distinct, words
+    return np.searchsorted(starts, texts), codes.astype(np.int32), distinct, words
 
 
 def distinct_pieces(column: pa.Array, size: int) -> Iterator[Pieces]:
@@ -106,7 +106,7 @@ def distinct_pieces(column: pa.Array, size: int) -> Iterator[Pieces]:
         words = list(itertools.chain.from_iterable(c[3] for c in chunks))
         parts, rows, named, before = [], [np.zeros(1, dtype=np.int64)], 0, 0
         for texts, own_codes, own_distinct, _ in chunks:
-            parts.append(codes[named : named + len(own_distinct)][own_codes])
+            parts.append(codes[named : named + len(own_distinct)].astype(np.int32)[own_codes])
             rows.append(texts[1:] + before)
             named, before = named + len(own_distinct), before + len(own_codes)
         yield Pieces(first, last, np.concatenate(rows), np.concatenate(parts), [words[i] for i in shown.tolist()])

@@ -13,15 +13,18 @@ import os
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from liftlog.config import new_run_root
-from liftlog.llm.tokens import encode_blocks, whole_blocks
-from liftlog.llm.work import saved, tidied
+from liftlog.llm.tokens import encode_blocks, packed, unpacked, whole_blocks
+from liftlog.llm.work import saved, shuffles_deleted, tidied
+
+# Text that a task cuts into words at once; less text takes less memory and repeats more words.
+BLOCK_BYTES = 8 << 20
 
 FILE_OPTIONS = {
     "compression": "zstd",
@@ -33,22 +36,36 @@ FILE_OPTIONS = {
 }
 
 
+def _with_end(end_id: int):
+    """Pack each document's ids and ``end_id``, which shuffles far less than plain ids."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, bounds = batch["tokens"].values.to_numpy(), batch["tokens"].offsets.to_pylist()
+            tokens = [packed(np.append(ids[a:b], end_id)) for a, b in zip(bounds[:-1], bounds[1:])]
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(tokens, pa.binary())], ["id", "packed"])
+
+    return pack
+
+
 def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's number of ids, and how many stand before it in its part."""
+    """Each document's ids, their number, and how many stand before them in its part."""
     start = 0
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        counts = batch["tokens"].value_lengths().cast(pa.int64())
-        ends = pc.add(pc.cumulative_sum(counts), start)
-        columns = [batch["id"], batch["part"], pc.subtract(ends, counts), counts, batch["tokens"]]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "part", "start_in_part", "n_tokens", "tokens"])
-        start = ends[-1].as_py()
+        for at in range(0, batch.num_rows, 1000):
+            rows = batch.slice(at, 1000)
+            ids = [unpacked(x.as_buffer().to_pybytes()).astype(np.int32) for x in rows["packed"]]
+            counts = np.array([len(x) for x in ids])
+            ends = np.cumsum(counts)
+            tokens = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(np.concatenate(ids)))
+            columns = [rows["id"], rows["part"], pa.array(start + ends - counts), pa.array(counts), tokens]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "part", "start_in_part", "n_tokens", "tokens"])
+            start += int(ends[-1])
 
 
 @tidied
 def encode_with_end(documents: DataFrame, tokenizer_json: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every whole text's ids and then ``end_id``, as a stored table of (id, tie, tokens).
+    """Every whole text's ids and then ``end_id``, packed, as a stored table of (id, tie, packed).
 
     Each distinct word of the corpus is encoded once. Texts are cut into words
     once, and the blocks of words are kept until the ids are joined back.
@@ -68,10 +85,10 @@ def encode_with_end(documents: DataFrame, tokenizer_json: str, end_id: int, id_c
         return lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     columns = f"block bigint, ids array<{ids}>, rows array<int>, codes binary, words array<string>"
-    blocks = saved(texts.mapInArrow(whole_blocks, columns), "word-blocks")
+    blocks = saved(texts.mapInArrow(lambda batches: whole_blocks(batches, BLOCK_BYTES), columns), "word-blocks")
     words = blocks.select("block", F.posexplode("words").alias("code", "word"))
     encoded = encode_blocks(words, blocks.drop("words"), new_encoder)
-    return encoded.select("id.id", "id.tie", F.concat("tokens", F.array(F.lit(end_id))).alias("tokens"))
+    return encoded.mapInArrow(_with_end(end_id), f"id {ids}, packed binary").select("id.id", "id.tie", "packed")
 
 
 def write_token_files(
@@ -88,7 +105,8 @@ def write_token_files(
     ordered = encoded.repartitionByRange("id").sortWithinPartitions("id", "tie").drop("tie").withColumn("part", F.spark_partition_id())
     ids = documents.schema[id_column].dataType.simpleString()
     placed = ordered.mapInArrow(_placed, f"id {ids}, part int, start_in_part bigint, n_tokens bigint, tokens array<int>")
-    placed.withColumnRenamed("id", id_column).write.options(**FILE_OPTIONS).parquet(path)
+    with shuffles_deleted(documents.sparkSession):
+        placed.withColumnRenamed("id", id_column).write.options(**FILE_OPTIONS).parquet(path)
 
 
 def read_token_index(spark: SparkSession, path: str) -> DataFrame:

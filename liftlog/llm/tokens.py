@@ -35,22 +35,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def _packed(numbers: np.ndarray) -> bytes:
+def packed(numbers: np.ndarray) -> bytes:
     """Numbers below 2 ** 32, compressed with their like bytes side by side."""
     planes = np.ascontiguousarray(numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T)
     return len(numbers).to_bytes(4, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def _unpacked(packed: bytes) -> np.ndarray:
-    n = int.from_bytes(packed[:4], "little")
-    planes = pa.decompress(packed[4:], 4 * n, codec="zstd", asbytes=True)
+def unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:4], "little")
+    planes = pa.decompress(data[4:], 4 * n, codec="zstd", asbytes=True)
     return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(4, n).T).view(np.uint32).reshape(-1).astype(np.int64)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, Pieces]]:
+def _blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Array, Pieces]]:
     """Each block with a key that is the same whenever the block is computed."""
     for batch in batches:
-        for block in distinct_pieces(batch["text"], BLOCK_BYTES):
+        for block in distinct_pieces(batch["text"], size):
             ids = batch["id"].slice(block.first_row, block.last_row - block.first_row)
             content = hashlib.blake2b(digest_size=8)
             content.update(repr((ids[0].as_py(), len(ids))).encode())
@@ -66,12 +66,12 @@ def _vocabularies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays(columns, ["block", "code", "word"])
 
 
-def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def whole_blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """One row a block: the documents' ids, where each one's words start, the packed word codes, and the words."""
-    for key, ids, block in _blocks(batches):
+    for key, ids, block in _blocks(batches, size):
         whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         lists = [whole(ids), whole(pa.array(block.rows.astype(np.int32)))]
-        columns = [pa.array([key]), *lists, pa.array([_packed(block.codes)], pa.binary()), whole(pa.array(block.words, pa.string()))]
+        columns = [pa.array([key]), *lists, pa.array([packed(block.codes)], pa.binary()), whole(pa.array(block.words, pa.string()))]
         yield pa.RecordBatch.from_arrays(columns, ["block", "ids", "rows", "codes", "words"])
 
 
@@ -90,7 +90,7 @@ def _sent(waiting: list[tuple]) -> pa.RecordBatch:
     ends = np.concatenate([[0], np.cumsum(counts[order])])
     bounds = [0, *cuts.tolist(), len(order)]
     rows = [
-        (int(blocks[order[a]]), _packed(codes[order[a:b]]), _packed(counts[order[a:b]]), _packed(moved[ends[a] : ends[b]]))
+        (int(blocks[order[a]]), packed(codes[order[a:b]]), packed(counts[order[a:b]]), packed(moved[ends[a] : ends[b]]))
         for a, b in zip(bounds[:-1], bounds[1:])
     ]
     types = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
@@ -139,14 +139,14 @@ def encode_blocks(words: DataFrame, sequences: DataFrame, new_encoder: NewEncode
     ids = sequences.schema["ids"].dataType.elementType.simpleString()
 
     def assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
-        unpack = lambda name: np.concatenate([np.zeros(0, np.int64), *(_unpacked(x.as_py()) for x in words[name])])
+        unpack = lambda name: np.concatenate([np.zeros(0, np.int64), *(unpacked(x.as_py()) for x in words[name])])
         codes, counts, values = unpack("codes"), unpack("counts"), unpack("ids")
         places = np.zeros((2, codes.max(initial=-1) + 1), dtype=np.int64)
         places[:, codes] = np.cumsum(counts) - counts, counts
         tokens = Lists(values.astype(np.int32), *places)
         parts = []
         for ids, rows, own in zip(blocks["ids"], blocks["rows"], blocks["codes"]):
-            parts.append(pa.table([ids.values, joined(tokens, _unpacked(own.as_py()), rows.values.to_numpy())], ["id", "tokens"]))
+            parts.append(pa.table([ids.values, joined(tokens, unpacked(own.as_py()), rows.values.to_numpy())], ["id", "tokens"]))
         none = pa.table([pa.array([], blocks.schema.field("ids").type.value_type), pa.array([], pa.list_(pa.int32()))], ["id", "tokens"])
         return pa.concat_tables([none, *parts])
 
