@@ -39,11 +39,9 @@ FILE_OPTIONS = {
 def _with_end(end_id: int):
     """Pack each document's ids and ``end_id``, which shuffles far less than plain ids."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, bounds = batch["tokens"].values.to_numpy(), batch["tokens"].offsets.to_pylist()
-            tokens = [packed(np.append(ids[a:b], end_id)) for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(tokens, pa.binary())], ["id", "packed"])
+    def pack(tokens: pa.ListArray) -> pa.Array:
+        ids, bounds = tokens.values.to_numpy(), tokens.offsets.to_pylist()
+        return pa.array([packed(np.append(ids[a:b], end_id)) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
 
     return pack
 
@@ -87,8 +85,8 @@ def encode_with_end(documents: DataFrame, tokenizer_json: str, end_id: int, id_c
     columns = f"block bigint, ids array<{ids}>, rows array<int>, codes binary, words array<string>"
     blocks = saved(texts.mapInArrow(lambda batches: whole_blocks(batches, BLOCK_BYTES), columns), "word-blocks")
     words = blocks.select("block", F.posexplode("words").alias("code", "word"))
-    encoded = encode_blocks(words, blocks.drop("words"), new_encoder)
-    return encoded.mapInArrow(_with_end(end_id), f"id {ids}, packed binary").select("id.id", "id.tie", "packed")
+    encoded = encode_blocks(words, blocks.drop("words"), new_encoder, _with_end(end_id), "binary")
+    return encoded.select("id.id", "id.tie", F.col("tokens").alias("packed"))
 
 
 def write_token_files(

@@ -127,11 +127,14 @@ def _encode_words(new_encoder: NewEncoder):
     return encode
 
 
-def encode_blocks(words: DataFrame, sequences: DataFrame, new_encoder: NewEncoder) -> DataFrame:
+def encode_blocks(
+    words: DataFrame, sequences: DataFrame, new_encoder: NewEncoder, finish: Callable[[pa.ListArray], pa.Array] | None = None, kind: str = "array<int>"
+) -> DataFrame:
     """Encode each distinct word once and put the documents together again, as (id, tokens).
 
     ``words`` are (block, code, word), the distinct words of each block;
-    ``sequences`` are the blocks' documents as codes of those words.
+    ``sequences`` are the blocks' documents as codes of those words. ``finish``
+    turns lists of ids into values of the Spark type ``kind`` in the same task.
     """
     encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(
         _encode_words(new_encoder), "block bigint, codes binary, counts binary, ids binary"
@@ -148,9 +151,10 @@ def encode_blocks(words: DataFrame, sequences: DataFrame, new_encoder: NewEncode
         for ids, rows, own in zip(blocks["ids"], blocks["rows"], blocks["codes"]):
             parts.append(pa.table([ids.values, joined(tokens, unpacked(own.as_py()), rows.values.to_numpy())], ["id", "tokens"]))
         none = pa.table([pa.array([], blocks.schema.field("ids").type.value_type), pa.array([], pa.list_(pa.int32()))], ["id", "tokens"])
-        return pa.concat_tables([none, *parts])
+        tokens = pa.concat_tables([none, *parts])
+        return tokens if finish is None else pa.table([tokens["id"], finish(tokens["tokens"].combine_chunks())], ["id", "tokens"])
 
-    return sequences.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, f"id {ids}, tokens array<int>")
+    return sequences.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, f"id {ids}, tokens {kind}")
 
 
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
