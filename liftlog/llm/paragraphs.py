@@ -1,9 +1,11 @@
-"""Text that repeats across documents: paragraphs by MinHash banding, passages by winnowed runs of words.
-
-A passage may be part of a longer line or run over several. Of all runs of
-RUN_WORDS words, each text keeps the one with the smallest hash in every RUN_WINDOW
-consecutive ones, so two texts that share PASSAGE_WORDS words keep a common run.
-Around common runs all others are then compared, which gives the exact extent.
+"""Text that repeats across documents, found by MinHash banding at two grains: lines and passages.
+
+Lines are sketched by many minima and meet in bands. A passage may be part of a
+longer line or run over several, so every stretch of PASSAGE_WORDS words counts
+as a paragraph too. Its sketch is one minimum, over its runs of RUN_WORDS words:
+equal stretches always share it, and neighbouring ones mostly have the same, so a
+text has few. Stretches that collide are compared word by word, which gives the
+exact extent, and those that overlap form one cluster.
 """
 
 from __future__ import annotations
@@ -88,81 +90,157 @@ def _keys(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return mixed(np.add.reduceat(mixed(hashes), rows[:-1]) + np.diff(rows).astype(np.uint64)).view(np.int64)
 
 
-def _word_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, Words, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per chunk: first row, bytes, text starts, words, and each run's row, first word and hash."""
+def _word_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, Words]]:
+    """Per chunk: first row, bytes, text starts and words."""
     data, offsets = text_bytes(column)
     for first, last in row_chunks(offsets):
         own = data[offsets[first] : offsets[last]]
         texts = offsets[first : last + 1] - offsets[first]
-        words = split_words(own, texts, NON_SPACE)
-        counts = np.maximum(np.diff(words.rows) - RUN_WORDS + 1, 0)
-        at = ranges(words.rows[:-1], counts)
-        if len(at):
-            yield first, own, texts, words, np.repeat(np.arange(len(counts)), counts), at, span_hashes(words.hashes, at, at + RUN_WORDS)
+        yield first, own, texts, split_words(own, texts, NON_SPACE)
 
 
-def _winnowed(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """Positions of the smallest hash of every RUN_WINDOW consecutive ones of a row."""
-    if len(hashes) < RUN_WINDOW:
-        return np.zeros(0, dtype=np.int64)
+def _least_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first word and hash of the runs that are the least of a stretch of PASSAGE_WORDS words."""
+    counts = np.maximum(np.diff(words.rows) - RUN_WORDS + 1, 0)
+    at, row = ranges(words.rows[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+    if len(at) < RUN_WINDOW:
+        return row[:0], at[:0], words.hashes[:0]
+    hashes = span_hashes(words.hashes, at, at + RUN_WORDS)
     whole = np.flatnonzero(row[: len(row) - RUN_WINDOW + 1] == row[RUN_WINDOW - 1 :])
-    return np.unique(whole + np.lib.stride_tricks.sliding_window_view(hashes, RUN_WINDOW)[whole].argmin(axis=1))
+    chosen = np.unique(whole + np.lib.stride_tricks.sliding_window_view(hashes, RUN_WINDOW)[whole].argmin(axis=1))
+    return row[chosen], at[chosen], hashes[chosen]
 
 
-def _choose_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, _, _, words, row, at, hashes in _word_runs(batch["text"]):
-            chosen = _winnowed(hashes, row)
-            row, at = row[chosen], at[chosen]
-            columns = [batch["id"].take(pa.array(first + row)), pa.array((at - words.rows[row]).astype(np.int32)), pa.array(hashes[chosen].view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "word", "run"])
+def _sketch_passages(min_words: int):
+    """Each text's least runs, with ``lines``: which clusters of lines list the run's text already.
 
+    It is null if the run touches a long line that is not listed, or short lines alone.
+    """
 
-def _runs_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All runs less than RUN_WINDOW words from one of the row's ``places``, with their line and characters."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, own, texts, words in _word_runs(batch["text"]):
+                row, at, hashes = _least_runs(words)
+                if not len(at):
+                    continue
+                # Lines are numbered through the chunk; each text starts a new one.
+                breaks = np.concatenate([[0], np.cumsum(own == 0x0A)])
+                word_row = np.repeat(np.arange(len(texts) - 1), np.diff(words.rows))
+                line = breaks[words.starts] + word_row
+                n_lines = int(breaks[-1]) + len(texts)
+                numbers, clusters = (batch[c].slice(first, len(texts) - 1) for c in ("paragraphs", "clusters"))
+                lengths = numbers.value_lengths().fill_null(0).to_numpy()
+                listed = numbers.flatten().to_numpy() + np.repeat(breaks[texts[:-1]] + np.arange(len(lengths)), lengths)
+                inside = listed < n_lines  # ids that repeat may list lines of another text
+                value = np.zeros(n_lines, dtype=np.uint64)
+                value[listed[inside]] = mixed(clusters.flatten().to_numpy().view(np.uint64)[inside]) | np.uint64(1)
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value, dtype=np.uint64)])
+                known = np.concatenate([[0], np.cumsum(value > 0)])
+                missing = np.concatenate([[0], np.cumsum((value == 0) & (np.bincount(line, minlength=n_lines) >= min_words))])
+                a, b = line[at], line[at + RUN_WORDS - 1] + 1
+                free = (missing[b] > missing[a]) | (known[b] == known[a])
+                columns = [
+                    batch["row"].take(pa.array(first + row)), pa.array((at - words.rows[row]).astype(np.int32)),
+                    pa.array(hashes.view(np.int64)), pa.array((sums[b] - sums[a]).view(np.int64), mask=free),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "word", "run", "lines"])
+
+    return sketch
+
+
+def _with_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs at each row's ``places`` with 32 bits of every word up to RUN_WORDS before and after; 0 stands for none."""
+    steps = np.concatenate([np.arange(-1, -RUN_WORDS - 1, -1), np.arange(RUN_WORDS, 2 * RUN_WORDS)])
     for batch in batches:
-        for first, own, texts, words, row, at, hashes in _word_runs(batch["text"]):
+        for first, _, texts, words in _word_runs(batch["text"]):
             places = batch["places"].slice(first, len(texts) - 1)
-            centres = places.flatten().to_numpy() + np.repeat(words.rows[:-1], places.value_lengths().to_numpy())
-            steps = np.zeros(len(words.hashes) + 2 * RUN_WINDOW, dtype=np.int64)
-            np.add.at(steps, np.maximum(centres - RUN_WINDOW + 1, 0), 1)
-            np.add.at(steps, centres + RUN_WINDOW, -1)
-            near = np.cumsum(steps)[at] > 0
-            row, at, hashes = row[near], at[near], hashes[near]
+            row = np.repeat(np.arange(len(texts) - 1), places.value_lengths().to_numpy())
+            word = places.flatten().to_numpy()
+            at = words.rows[row] + word
+            short = words.hashes.astype(np.uint32) | np.uint32(1)
+            near = at[:, None] + steps
+            outside = (near < words.rows[row][:, None]) | (near >= words.rows[row + 1][:, None])
+            near = np.where(outside, np.uint32(0), short[np.where(outside, 0, near)])
+            around = binary_column(near.reshape(-1), np.arange(len(at) + 1) * len(steps))
+            columns = [batch["row"].take(pa.array(first + row)), pa.array(word), pa.array(span_hashes(words.hashes, at, at + RUN_WORDS).view(np.int64)), around]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "word", "run", "around"])
+
+
+def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How far each run and its first copy agree: from word ``from`` up to ``to`` here, from ``there`` in the first copy."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        own, other = (np.frombuffer(b"".join(batch[c].to_pylist()), dtype=np.uint32).reshape(batch.num_rows, 2, RUN_WORDS) for c in ("around", "first_around"))
+        before, after = np.logical_and.accumulate((own == other) & (own > 0), axis=2).sum(axis=2).astype(np.int32).T
+        word, there = batch["word"].to_numpy(), batch["first_word"].to_numpy()
+        numbers = (word - before, word + RUN_WORDS + after, there - before)
+        yield pa.RecordBatch.from_arrays([batch["row"], batch["owner"], *map(pa.array, numbers)], ["row", "owner", "from", "to", "there"])
+
+
+def _joined_spans(spans: DataFrame, *keys: str) -> DataFrame:
+    """Add ``begin``: where the chain of overlapping spans (from, to) starts that a span belongs to."""
+    order = Window.partitionBy(*keys).orderBy("from")
+    reached = F.max("to").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("begin", F.when(reached.isNull() | (F.col("from") > reached), F.col("from")))
+    return spans.withColumn("begin", F.max("begin").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines and characters of the word spans in each row's ``spans``."""
+    for batch in batches:
+        for first, own, texts, words in _word_runs(batch["text"]):
+            lists = batch["spans"].slice(first, len(texts) - 1)
+            row = np.repeat(np.arange(len(texts) - 1), lists.value_lengths().to_numpy())
+            start, end, cluster, kept = lists.flatten().flatten()
+            start, end = start.to_numpy(), end.to_numpy()
             chars = np.concatenate([[0], np.cumsum((own & 0xC0) != 0x80)])
-            lines = np.concatenate([[0], np.cumsum(own == 0x0A)])
-            start, end, text = words.starts[at], words.ends[at + RUN_WORDS - 1], texts[row]
-            numbers = (at - words.rows[row], lines[start] - lines[text], chars[start] - chars[text], chars[end] - chars[text])
-            columns = [batch["id"].take(pa.array(first + row)), pa.array(hashes.view(np.int64)), *(pa.array(x.astype(np.int32)) for x in numbers)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "run", "word", "paragraph", "start_char", "end_char"])
+            breaks = np.concatenate([[0], np.cumsum(own == 0x0A)])
+            a, b, text = words.starts[words.rows[row] + start], words.ends[words.rows[row] + end - 1], texts[row]
+            numbers = (breaks[a] - breaks[text], chars[a] - chars[text], chars[b] - chars[text], end - start)
+            columns = [batch["id"].take(pa.array(first + row)), *(pa.array(x.astype(np.int32)) for x in numbers), cluster, kept]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "paragraph", "start_char", "end_char", "n_words", "cluster_id", "kept"])
 
 
 @tidied
-def repeated_passages(texts: DataFrame) -> DataFrame:
-    """Passages of ``texts`` (id, text) that other ids hold word for word.
+def repeated_passages(texts: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
+    """Passages of ``texts`` (id, text) that other ids hold word for word and ``lines`` does not list.
 
-    Each run of words belongs to the smallest id that has it. A passage is a
-    stretch of runs that follow one another both here and there.
+    ``lines`` is the result of ``repeated_lines`` for the same texts. Every run
+    belongs to the smallest id that has it, and copies are measured against that
+    one; no two copies are compared with each other.
     """
     ids = texts.schema["id"].dataType.simpleString()
-    chosen = saved(texts.mapInArrow(_choose_runs, f"id {ids}, word int, run bigint"), "runs")
-    shared = chosen.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("run")
-    places = chosen.join(shared, "run").groupBy("id").agg(F.collect_set("word").alias("places"))
-    nearby = texts.join(places, "id").select("id", "text", "places")
-    runs = saved(nearby.mapInArrow(_runs_nearby, f"id {ids}, run bigint, word int, paragraph int, start_char int, end_char int"), "nearby")
-    owners = runs.groupBy("run").agg(F.min(F.struct("id", "word")).alias("first"), F.max("id").alias("last")).where("first.id < last")
-    copies = runs.join(owners, "run").select(*runs.columns, F.col("first.id").alias("owner"), (F.col("first.word") - F.col("word")).alias("shift"))
-    copies = copies.where("id <> owner OR shift = 0")
-    place = F.dense_rank().over(Window.partitionBy("id", "owner", "shift").orderBy("word"))
-    stretches = copies.withColumn("stretch", F.col("word") - place).groupBy("id", "owner", "shift", "stretch").agg(
-        F.min("paragraph").alias("paragraph"), F.min("start_char").alias("start_char"), F.max("end_char").alias("end_char"),
-        F.min("word").alias("word"), (F.max("word") - F.min("word") + RUN_WORDS).alias("n_words"),
+    row = f"row struct<id:{ids},version:bigint>"
+    texts = texts.select(F.struct("id", F.xxhash64("text").alias("version")).alias("row"), "text")
+    listed = lines.groupBy("id").agg(F.collect_list("paragraph").alias("paragraphs"), F.collect_list("cluster_id").alias("clusters"))
+    known = texts.join(listed, F.col("row.id") == listed["id"], "left").select("row", "text", "paragraphs", "clusters")
+    sketches = saved(known.mapInArrow(_sketch_passages(min_words), f"{row}, word int, run bigint, lines bigint"), "sketches")
+    shared = sketches.groupBy("run").agg(
+        F.min("row.id").alias("first"), F.max("row.id").alias("last"),
+        F.min("lines").alias("least"), F.max("lines").alias("most"), F.bool_or(F.col("lines").isNull()).alias("free"),
+    ).where("first < last AND (free OR least < most)").select("run")
+    places = sketches.join(shared, "run").groupBy("row").agg(F.collect_set("word").alias("places"))
+    runs = texts.join(places, "row").select("row", "text", "places").mapInArrow(_with_surroundings, f"{row}, word int, run bigint, around binary")
+    runs = saved(runs, "surroundings")
+    least = runs.groupBy("run").agg(F.min(F.struct("row", "word")).alias("first")).select("run", "first.row", "first.word")
+    owners = runs.join(least, ["run", "row", "word"]).dropDuplicates(["run"]).select(
+        "run", F.col("row").alias("owner"), F.col("word").alias("first_word"), F.col("around").alias("first_around")
     )
-    stretches = saved(stretches, "stretches")
-    own = stretches.where("id = owner").select("owner", F.col("word").alias("from"), (F.col("word") + F.col("n_words")).alias("to"))
-    there = F.col("word") + F.col("shift")
-    found = stretches.join(own, "owner").where((there >= F.col("from")) & (there + F.col("n_words") <= F.col("to")))
-    return found.select("id", "paragraph", "start_char", "end_char", "n_words", F.xxhash64("owner", "from").alias("cluster_id"), (F.col("id") == F.col("owner")).alias("kept"))
+    pairs = runs.join(owners, "run").where("row.id <> owner.id").select("row", "word", "around", "owner", "first_word", "first_around")
+    spans = saved(pairs.mapInArrow(_extended, f"{row}, {row.replace('row', 'owner', 1)}, from int, to int, there int"), "spans")
+    there = spans.groupBy("owner", "there").agg(F.max(F.col("there") + F.col("to") - F.col("from")).alias("to"))
+    there = saved(_joined_spans(there.withColumnRenamed("there", "from"), "owner"), "first-copies")
+    cluster = F.xxhash64("owner", "start").alias("cluster_id")
+    first = there.groupBy("owner", F.col("begin").alias("start")).agg(F.max("to").alias("to"))
+    first = first.select(F.col("owner").alias("row"), F.col("start").alias("from"), "to", cluster, F.lit(True).alias("kept"))
+    starts = there.select("owner", F.col("from").alias("there"), F.col("begin").alias("start"))
+    copies = _joined_spans(spans.join(starts, ["owner", "there"]).select("row", "from", "to", cluster), "row", "cluster_id")
+    copies = copies.groupBy("row", "cluster_id", "begin").agg(F.max("to").alias("to"))
+    copies = copies.select("row", F.col("begin").alias("from"), "to", "cluster_id", F.lit(False).alias("kept"))
+    found = first.unionByName(copies).groupBy("row").agg(F.collect_list(F.struct("from", "to", "cluster_id", "kept")).alias("spans"))
+    schema = f"id {ids}, paragraph int, start_char int, end_char int, n_words int, cluster_id bigint, kept boolean"
+    return texts.join(found, "row").select("row.id", "text", "spans").mapInArrow(_located, schema)
 
 
 @tidied
@@ -203,16 +281,6 @@ def repeated_lines(texts: DataFrame, min_words: int, banding: Banding) -> DataFr
     )
 
 
-def _outside_lines(passages: DataFrame, lines: DataFrame) -> DataFrame:
-    """Leave out passages whose copies all lie in lines of one cluster, which tell the same."""
-    line = lines.select("id", F.col("start_char").alias("from"), F.col("end_char").alias("to"), F.col("cluster_id").alias("line"))
-    inside = (passages["id"] == line["id"]) & (F.col("from") <= F.col("start_char")) & (F.col("end_char") <= F.col("to"))
-    held = passages.join(line, inside, "left").groupBy("cluster_id").agg(
-        F.min("line").alias("least"), F.max("line").alias("most"), F.bool_or(F.col("line").isNull()).alias("free")
-    )
-    return passages.join(held.where("free OR least < most").select("cluster_id"), "cluster_id", "left_semi").select(*passages.columns)
-
-
 def repeated_paragraphs(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS, banding: Banding = BANDING
 ) -> DataFrame:
@@ -222,16 +290,19 @@ def repeated_paragraphs(
     their sets of five-word shingles have a Jaccard similarity of 0.8 or more;
     clusters are the components of that relation. A passage is shared word for
     word, wherever its lines break: all of PASSAGE_WORDS words or more are
-    found, and some from RUN_WORDS on. It has a row of its own unless lines of
-    one cluster hold all its copies. Returns (id, paragraph, start_char,
+    found, and some from RUN_WORDS on. It has a row of its own unless all its
+    copies lie in paragraphs that are listed and alike, with fewer than
+    RUN_WORDS words of shorter lines between them. Returns (id, paragraph, start_char,
     end_char, n_words, cluster_id, kept), where positions are in characters,
     ``paragraph`` is the number of the first line, and ``kept`` marks the one
-    copy to keep: the first in the smallest id. Repeats inside a single document are left alone. Null and
-    empty texts, rows with a null id and empty tables give no rows.
+    copy to keep: the first in the smallest id. Repeats inside a single document
+    are left alone; of repeated rows, each lists its own. Texts of any length are
+    compared whole, and other columns are not read. Null and empty texts, rows
+    with a null id and empty tables give no rows.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
-    lines, passages = repeated_lines(texts, min_words, banding), repeated_passages(texts)
-    return lines.unionByName(_outside_lines(passages, lines)).withColumnRenamed("id", id_column)
+    lines = repeated_lines(texts, min_words, banding)
+    return lines.unionByName(repeated_passages(texts, lines, min_words)).withColumnRenamed("id", id_column)
 
 
 def repeated_paragraphs_job(spark, sf_dir: str) -> DataFrame:
