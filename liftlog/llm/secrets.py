@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,31 +66,65 @@ def _spans(text: Column, pattern: str, rank: int, group: int = 0, least: int = 0
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
-def entropy(s: Column) -> Column:
-    """The Shannon entropy of a string, in bits a character."""
-    count = lambda c: F.length(s) - F.length(F.replace(s, c, F.lit("")))
-    total = F.aggregate(F.split(s, ""), F.lit(0.0), lambda seen, c: seen + F.when(c != "", F.log2(count(c).cast("double"))).otherwise(0.0))
-    return F.log2(F.length(s).cast("double")) - total / F.length(s)
-
-
 def _with(value: Column, use) -> Column:
     """``use(value)``, with the value computed once however often it is used."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+# n * log2(n) for each count n of a character in a window, in whole billionths: sums stay exact however long they are carried.
+_UNIT = 10**9
+_TERMS = [round(_UNIT * n * math.log2(n)) if n else 0 for n in range(WINDOW + 1)]
+
+# Candidates consist of ASCII characters from + to z.
+_FIRST, _LAST = ord("+"), ord("z")
+
+
+def _window_sums(block: Column) -> Column:
+    """The sum of n * log2(n) over the characters of each window of ``block``, by its start.
+
+    Counts are carried along: one character leaves the window, one enters it.
+    """
+    terms = F.array(*(F.lit(x).cast("bigint") for x in _TERMS))
+
+    def moves(places: Column) -> Column:
+        """Places of characters that enter, and negative ones of those that leave before them."""
+        entering = F.slice(places, WINDOW + 1, F.size(places))
+        both = F.transform(entering, lambda x, i: F.array(-F.get(places, i), x))
+        return F.concat(F.slice(places, 1, WINDOW), F.flatten(both))
+
+    def move(seen: Column, x: Column) -> Column:
+        place, step = F.abs(x), F.signum(x).cast("int")
+        count = F.get(seen["counts"], place - 1)
+        counts = F.concat(F.slice(seen["counts"], F.lit(1), place - 1), F.array(count + step), F.slice(seen["counts"], place + 1, F.lit(_LAST)))
+        total = seen["total"] + F.get(terms, count + step) - F.get(terms, count)
+        sums = F.when(x > 0, F.concat(seen["sums"], F.array(total))).otherwise(seen["sums"])
+        return F.struct(counts.alias("counts"), total.alias("total"), sums.alias("sums"))
+
+    start = F.struct(
+        F.array_repeat(F.lit(0), _LAST - _FIRST + 1).alias("counts"), F.lit(0).cast("bigint").alias("total"), F.array().cast("array<bigint>").alias("sums")
+    )
+    places = F.transform(F.filter(F.split(block, ""), lambda c: c != ""), lambda c: F.ascii(c) - (_FIRST - 1))
+    return F.aggregate(_with(places, moves), start, move, lambda seen: F.slice(seen["sums"], WINDOW, F.size(seen["sums"])))
+
+
 def _random_windows(s: Column) -> Column:
     """Where in ``s`` the windows start whose entropy reaches the limit of their class."""
+    # The entropy of a window is log2(WINDOW) less the WINDOWth part of its sum.
+    most = lambda bits: math.floor(_UNIT * WINDOW * (math.log2(WINDOW) - bits))
 
-    def random(window: Column) -> Column:
+    def in_class(window: Column, total: Column) -> Column:
         found = F.lit(False)
         for members, bits in CLASSES:
-            found = found | (window.rlike(members) & (entropy(window) >= bits))
+            found = found | ((total <= most(bits)) & window.rlike(members))
         return found
 
+    def places(block: Column) -> Column:
+        windows = F.transform(_window_sums(block), lambda total, i: F.struct(i.alias("at"), total.alias("total")))
+        low = F.filter(windows, lambda w: w["total"] <= most(min(bits for _, bits in CLASSES)))
+        found = F.filter(low, lambda w: _with(F.substring(block, w["at"] + 1, F.lit(WINDOW)), lambda window: in_class(window, w["total"])))
+        return F.transform(found, lambda w: w["at"])
+
     def in_block(at: Column) -> Column:
-        places = lambda block: F.filter(
-            F.sequence(F.lit(0), F.length(block) - WINDOW), lambda i: _with(F.substring(block, i + 1, F.lit(WINDOW)), random)
-        )
         return F.transform(_with(F.substring(s, at + 1, F.lit(BLOCK + WINDOW - 1)), places), lambda i: at + i)
 
     return F.when(s.rlike("[0-9]"), F.flatten(F.transform(F.sequence(F.lit(0), F.length(s) - WINDOW, F.lit(BLOCK)), in_block))).otherwise(F.array().cast("array<int>"))
@@ -127,7 +163,9 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
     stay; strings of high entropy are added as far as they overlap none of
     these, also when joined to ordinary text, unless they match a pattern in
     ``allowed``. Their spans may take in some of the text next to them. Null texts become empty and have no
-    secrets. Every input row gives one row; ids are passed through.
+    secrets, and texts of any length are scanned whole. Every input row gives
+    one row, also repeated ones; an empty table gives none. Ids are passed
+    through, and other columns are not read.
     """
     text = F.col("text")
     rows = documents.select(F.col(id_column).alias(id_column), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
