@@ -37,3 +37,18 @@ def test_sets_come_from_their_newest_export(area, monkeypatch, most):
 def test_whole_rows_are_not_shuffled_to_find_the_newest_copy(area):
     typed = jobs.typed(area)
     assert _shuffles(sets.dedupe_snapshots(typed)) == 2 * _shuffles(typed)
+
+
+def test_changes_between_exports_need_one_shuffle_of_digests(area):
+    changes = sets.export_diff(jobs.loaded_rows(area), area.valid)
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert sum("key#" in line for line in plan.splitlines() if "Exchange hashpartitioning" in line) == 1
+    names = {r.set_pk: f"{r.exercise_title}{r.set_index}" for r in jobs.typed(area).where("set_pk IS NOT NULL").collect()}
+    found = sorted((r.landing_id, names[r.set_pk], r.change) for r in changes.collect())
+    assert found == [
+        (2, "Bench Press0", "changed"),
+        (2, "Bench Press1", "removed"),
+        (2, "Cycling0", "removed"),
+        (3, "Bench Press0", "changed"),
+        (3, "Cycling0", "added"),
+    ]
