@@ -52,3 +52,8 @@ def test_changes_between_exports_need_one_shuffle_of_digests(area):
         (3, "Bench Press0", "changed"),
         (3, "Cycling0", "added"),
     ]
+
+
+def test_repeated_keys_are_reported_with_whether_they_are_identical(area):
+    report = sets.key_collision_report(jobs.loaded_rows(area)).collect()
+    assert [(r.landing_id, r.athlete_id, r.n, r.identical_records) for r in report] == [(2, G.ATHLETE, 2, True)]
