@@ -42,6 +42,22 @@ def test_manual_build_merges_into_existing_bronze_and_a_run_without_news_writes_
     assert sorted(map(str, ctl.current_marks(tb.read_control(spark, wh)).collect())) == marks
 
 
+def test_gate_sends_marks_to_the_records_and_not_the_records_to_the_marks(spark, tmp_path):
+    area = _area(spark)
+    records = tb.stage(area.records, str(tmp_path / "records"))
+    control = tb.stage(G.tables(spark, [], [])[2], str(tmp_path / "control"))
+    newest = ctl.newest_landings(tb.stage(area.valid, str(tmp_path / "valid")))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # sizes decide nothing here
+    try:
+        gate = ctl.new_data_gate(newest, records, control)
+        plan = gate._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Inner, BuildRight" in plan
+    assert [(r.landing_id, r.failed, r.new_row_count) for r in gate.collect()] == [(2, False, 9)]
+
+
 def test_landing_an_empty_export_again_clears_only_its_date(spark):
     area = _area(spark)
     root = new_run_root(spark, "snapshots")
