@@ -3,31 +3,18 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftlog.config import new_run_root
+from liftlog.config import new_run_root, shuffles_deleted
 
 # Folders written since the innermost running ``tidied`` operator began.
 _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
-@contextmanager
-def shuffles_deleted(spark: SparkSession) -> Iterator[None]:
-    """Let queries started inside delete their shuffle files when they end, not when the driver collects garbage."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder under ``spark.checkpoint.dir`` and read it back."""
     path = new_run_root(df.sparkSession, name)

@@ -4,6 +4,7 @@ The sets are made up for the tests.
 """
 
 import datetime as dt
+import os
 import glob
 import shutil
 
@@ -148,3 +149,12 @@ def test_runs_read_only_files_that_reach_past_the_mark(spark):
     athletes = spark.createDataFrame([(G.ATHLETE,)], "athlete_id bigint")
     assert pl.new_sets(spark, wh, "next", athletes, tb.read_control(spark, wh)).count() == 4
     assert [r.landing_id for r in spark.read.parquet(wh.staging("next", "files")).collect()] == [3]
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark, tmp_path):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    shuffled = lambda: {f for d in folders for f in glob.glob(f"{d.getPath()}/**/shuffle_*", recursive=True)}
+    before = shuffled()
+    assert tb.stage(spark.range(1000).repartition(4, "id"), str(tmp_path / "staged")).count() == 1000
+    left = {f for f in shuffled() - before if os.path.getsize(f) > 1000}
+    assert not left
