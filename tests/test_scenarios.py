@@ -70,3 +70,17 @@ def test_merge_conflict_keeps_target(spark):
     source = spark.createDataFrame([(1, "k", "a"), (1, "k", "b"), (2, "j", "c"), (2, "j", "d"), (2, None, "e")], "athlete_id bigint, set_pk string, v string")
     got = sorted((tuple(r) for r in ctl.merge_upsert(target, source).collect()), key=str)
     assert got == sorted([(1, "k", "old"), (2, None, "e"), (2, "j", "c"), (2, "j", "d")], key=str)
+
+
+def test_merge_does_not_shuffle_the_rows_it_keeps(spark):
+    target = spark.createDataFrame([(1, "k", "old"), (1, "l", "kept")], "athlete_id bigint, set_pk string, v string")
+    source = spark.createDataFrame([(1, "k", "new")], "athlete_id bigint, set_pk string, v string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to send to every task
+    try:
+        merged = ctl.merge_upsert(target, source)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning" not in plan
+    assert sorted(r.v for r in merged.collect()) == ["kept", "new"]
