@@ -3,11 +3,14 @@
 import datetime as dt
 import glob
 
+from pyspark.sql import functions as F
+
 import golden as G
 from liftlog.config import new_run_root
 from liftlog.operators import control as ctl
 from liftlog.operators import models
 from liftlog.plans import pipeline as pl
+from liftlog.schemas import BRONZE_SCHEMA
 from liftlog.sources import landing as ld
 from liftlog.sources import tables as tb
 from liftlog.streaming import exports as st
@@ -58,6 +61,36 @@ def test_gate_sends_marks_to_the_records_and_not_the_records_to_the_marks(spark,
     assert [(r.landing_id, r.failed, r.new_row_count) for r in gate.collect()] == [(2, False, 9)]
 
 
+class _Publication:
+    """Keeps the rows it is given instead of staging them."""
+
+    def __init__(self, wh):
+        self.wh, self.run_id = wh, wh.new_run_id()
+
+    def replace_partitions(self, name, rows, parts):
+        self.rows = rows
+
+
+def test_publishing_a_merge_sends_the_failed_athletes_to_its_rows(spark):
+    kinds = [(1, "a", "kept"), (1, "b", "removed"), (1, "c", "added"), (2, "d", "removed"), (2, "e", "added")]
+    values = spark.createDataFrame(kinds, "athlete_id bigint, set_pk string, kind string")
+    empty = spark.createDataFrame([], BRONZE_SCHEMA).drop("athlete_id", "set_pk")
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in empty.schema]
+    merge = values.select("*", *others, F.lit(None).cast("date").alias(tb.BRONZE_PARTITION), F.lit(False).alias("clash"))
+    publication = _Publication(tb.Warehouse(spark, new_run_root(spark, "merge")))
+    merge = tb.stage(merge, publication.wh.staging("test", "merge"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for merges too large to send to every task
+    try:
+        changes = pl.publish_merge(publication, merge, merge.where("athlete_id = 2"))
+        plan = publication.rows._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    assert sorted(r.set_pk for r in publication.rows.collect()) == ["a", "c", "d"]
+    assert sorted(r.set_pk for r in changes.collect()) == ["b", "c"]
+
+
 def test_landing_an_empty_export_again_clears_only_its_date(spark):
     area = _area(spark)
     root = new_run_root(spark, "snapshots")
