@@ -15,7 +15,7 @@ import golden as G
 from compare import diff, rows_of_spark
 from liftlog.config import new_run_root
 from liftlog.operators import control as ctl
-from liftlog.operators import marts
+from liftlog.operators import marts, sets
 from liftlog.plans import jobs
 from liftlog.plans import pipeline as pl
 from liftlog.schemas import BRONZE_SCHEMA
@@ -59,6 +59,23 @@ OLD = [
 ]
 
 
+def test_a_merge_sends_only_the_replaced_keys_to_every_task(spark, monkeypatch):
+    wh = tb.Warehouse(spark, new_run_root(spark, "merge"))
+    pl.store_bronze(spark, wh, _bronze(spark, OLD))
+    news = _bronze(spark, [_set(1, "a", "2025-01-30 10:00", weight=150), _set(1, "n", "2025-01-31 10:00"), _set(2, "b", "2025-02-01 10:00")])
+    plans = []
+
+    def recording(keys, path):
+        plans.append(keys._jdf.queryExecution().executedPlan().toString())
+        return sets.few_sets(keys, path)
+
+    monkeypatch.setattr(pl, "few_sets", recording, raising=False)
+    merge = pl.stage_merge(spark, wh, "run", tb.stage(news, wh.staging("run", "news")))
+    assert [r.asDict() for r in tb.read_or_empty(spark, wh.staging("run", "replaced"), "athlete_id long, set_pk string, n long").collect()] == [{"athlete_id": 1, "set_pk": "a", "n": 1}]
+    assert "SortMergeJoin [athlete_id" in plans[0]
+    assert sorted((r.athlete_id, r.set_pk, r.kind) for r in merge.where("kind <> 'kept'").collect()) == [(1, "a", "added"), (1, "a", "removed"), (1, "n", "added"), (2, "b", "added")]
+
+
 def test_gold_follows_a_merge_and_untouched_files_stay(spark):
     wh = tb.Warehouse(spark, new_run_root(spark, "merge"), athlete_groups=8)
     pl.store_bronze(spark, wh, _bronze(spark, OLD))
