@@ -15,7 +15,7 @@ import golden as G
 from compare import diff, rows_of_spark
 from liftlog.config import new_run_root
 from liftlog.operators import control as ctl
-from liftlog.operators import marts, sets
+from liftlog.operators import marts, quality, sets
 from liftlog.plans import jobs
 from liftlog.plans import pipeline as pl
 from liftlog.schemas import BRONZE_SCHEMA
@@ -59,6 +59,18 @@ OLD = [
 ]
 
 
+def test_keys_take_half_their_length_when_stored_and_counted(spark):
+    wh = tb.Warehouse(spark, new_run_root(spark, "keys"))
+    keys = [f"{i % 999:032x}" for i in range(1000)] + ["Bench", "Bench", "", "", "AB", "ab", "abc", None, None]
+    pl.store_bronze(spark, wh, _bronze(spark, [_set(1, key, "2025-01-30 10:00") for key in keys]))
+    files = _files(wh, "bronze")
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+    repeated = quality.check_unique(tb.read_bronze(spark, wh), "set_pk")
+    assert sorted(map(tuple, repeated.collect())) == [(1, "", 2), (1, "0" * 32, 2), (1, "Bench", 2)]
+    sent = [line for line in repeated._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert sent and all("packed" in line for line in sent)
+
+
 def test_a_merge_sends_only_the_replaced_keys_to_every_task(spark, monkeypatch):
     wh = tb.Warehouse(spark, new_run_root(spark, "merge"))
     pl.store_bronze(spark, wh, _bronze(spark, OLD))
